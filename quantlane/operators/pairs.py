@@ -177,7 +177,7 @@ def formation_ols(p: DataFrame, pairs: DataFrame) -> DataFrame:
         F.avg("p2").alias("_mx"),
     )
     ok = (F.col("n_obs") >= 2) & (F.col("_sxx") > 0)
-    fit = fit.withColumn("slope", F.when(ok, F.col("_sxy") / F.col("_sxx")))
+    fit = fit.withColumn("slope", F.when(ok, F.try_divide(F.col("_sxy"), F.col("_sxx"))))
     fit = fit.withColumn("intercept", F.when(ok, F.col("_my") - F.col("slope") * F.col("_mx")))
     out = pairs.select(PAIR).join(fit, on=PAIR, how="left")
     return out.select(

@@ -19,7 +19,7 @@ def equity_curve(df: DataFrame, keys: Sequence[str] | str, order: str, ret: str
     w = running(keys, order)
     out = df.withColumn("wealth", F.coalesce(F.product(F.lit(1.0) + F.col(ret)).over(w), F.lit(1.0)))
     out = out.withColumn("_peak", F.greatest(F.lit(1.0), F.max("wealth").over(w)))
-    return out.withColumn("drawdown", F.col("wealth") / F.col("_peak") - 1).drop("_peak")
+    return out.withColumn("drawdown", F.try_divide(F.col("wealth"), F.col("_peak")) - 1).drop("_peak")
 
 
 def performance_measures(
@@ -49,7 +49,7 @@ def performance_measures(
         *ks,
         F.col("n_returns").cast("bigint").alias("n_returns"),
         F.when(has, wealth - 1).alias("cumulative"),
-        F.when(has & (wealth >= 0), F.pow(wealth, F.lit(float(scale)) / F.col("n_returns")) - 1).alias("annualised"),
+        F.when(has & (wealth >= 0), F.pow(wealth, F.try_divide(F.lit(float(scale)), F.col("n_returns"))) - 1).alias("annualised"),
         F.when(has, F.lit(0.0) - F.least(F.col("_min_dd"), F.lit(0.0))).alias("max_drawdown"),
         F.when(F.col("n_returns") >= 2, F.try_divide(F.col("_mean"), F.col("_sd"))).alias("sharpe"),
     )

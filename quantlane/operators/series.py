@@ -168,13 +168,13 @@ def rolling_ols(df: DataFrame, keys: Keys | str, order: str, y: str, x: str, n:
             "_my": F.when(full, my),
         }
     )
-    slope = F.when(F.col("_sxx") > 0, F.col("_sxy") / F.col("_sxx"))
+    slope = F.when(F.col("_sxx") > 0, F.try_divide(F.col("_sxy"), F.col("_sxx")))
     out = out.withColumn("slope", slope).withColumn("intercept", F.col("_my") - F.col("slope") * F.col("_mx"))
     resid = yc - F.col("intercept") - F.col("slope") * xc
-    ssr = F.greatest(F.col("_syy") - F.col("_sxy") * F.col("_sxy") / F.col("_sxx"), F.lit(0.0))
+    ssr = F.greatest(F.col("_syy") - F.try_divide(F.col("_sxy") * F.col("_sxy"), F.col("_sxx")), F.lit(0.0))
     sd = F.sqrt(ssr / (n - 1))
     out = out.withColumn("resid", F.when(F.col("slope").isNotNull(), resid))
-    out = out.withColumn("resid_z", F.when(sd > 0, F.col("resid") / sd))
+    out = out.withColumn("resid_z", F.when(sd > 0, F.try_divide(F.col("resid"), sd)))
     return out.drop("_sxx", "_sxy", "_syy", "_mx", "_my")
 
 
