@@ -52,6 +52,11 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+def column_names(name: str) -> list[str]:
+    """Declared column names of a table, in order (no Spark session needed)."""
+    return [field.strip().split(" ", 1)[0] for field in SCHEMAS[name].split(", ")]
+
+
 def schema_of(name: str) -> T.StructType:
     return T._parse_datatype_string(SCHEMAS[name])
 
