@@ -82,3 +82,18 @@ NEWS_YEAR_EXTRACT_SQL = """
 SELECT time, sourceId, headline, assetName, relevance FROM news_items
 WHERE epoch(time) >= 1451606400 AND epoch(time) < 1483228800
 """
+
+STREAMING_DAILY_SENTIMENT_SQL = f"""
+WITH k AS (SELECT *, {_DAY_KEY.format(t='time')} AS day_key FROM (SELECT DISTINCT * FROM news_items) WHERE time IS NOT NULL)
+SELECT day_key, assetName, count(*) :: BIGINT AS n_items, {_wmean('sentimentNegative')}, {_wmean('sentimentPositive')},
+       {_wmean('sentimentWordCount')}
+FROM k GROUP BY day_key, assetName
+"""
+
+ASSET_CODE_DICTIONARY_SQL = """
+WITH u AS (SELECT time, assetCode FROM market_bars UNION ALL SELECT time, assetCode FROM prediction_template),
+f AS (SELECT assetCode, min(time) AS first_seen FROM u WHERE assetCode IS NOT NULL GROUP BY assetCode)
+SELECT assetCode, (row_number() OVER (ORDER BY floor(epoch(first_seen) / 86400), assetCode) - 1) :: BIGINT AS code_index,
+       first_seen
+FROM f
+"""

@@ -40,3 +40,13 @@ def test_news_ingest_write_is_idempotent(spark, data_root, tmp_path):
     jobs.write_news(valid, path)
     assert spark.read.parquet(path).count() == first == valid.count()
     assert quarantine.filter("reason IS NULL").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_streamed_sentiment_and_dictionary_match_sql(spark, data_root, folder):
+    from quantlane.plans import streams
+
+    d = f"{data_root}/{folder}"
+    got = streams.streaming_daily_sentiment(spark, d)
+    assert_frames_match(got, sql.STREAMING_DAILY_SENTIMENT_SQL, d, ["day_key", "assetName"])
+    assert_frames_match(streams.asset_code_dictionary(spark, d), sql.ASSET_CODE_DICTIONARY_SQL, d, ["assetCode"])
