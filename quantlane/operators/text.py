@@ -25,8 +25,13 @@ COMPANY_DELETIONS = [
     "healthcare", "education", "personnel", "resourcing",
 ]
 
-# A word: letters, marks, digits or underscores, optionally joined by an inner apostrophe or dot.
-WORD_PATTERN = r"[\p{L}\p{M}\p{N}_]+(?:['’.:,][\p{L}\p{M}\p{N}_]+)*"
+# A word, following the Unicode word-boundary rules for the common cases: runs of letters,
+# marks, digits and underscores; an apostrophe, full stop or colon inside a word joins two
+# letters; a full stop, comma, semicolon or apostrophe joins two digits ("30,000", "3.5").
+_WORD_CHARS = r"[\p{L}\p{M}\p{N}_]"
+WORD_PATTERN = (
+    _WORD_CHARS + r"+(?:(?:(?<=[\p{L}\p{M}])['’.:](?=\p{L})|(?<=\p{N})[.,;'’](?=\p{N}))" + _WORD_CHARS + r"+)*"
+)
 
 
 def fill_strings(df: DataFrame, value: str = SENTINEL, cols: Sequence[str] | None = None) -> DataFrame:
