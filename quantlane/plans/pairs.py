@@ -22,9 +22,13 @@ PRICE_COLUMNS = ["open", "high", "low", "close", "volume", "adjusted"]
 # -- building blocks over DataFrames ---------------------------------------------------------
 
 def unique_bars(bars: DataFrame) -> DataFrame:
-    """One row per (symbol, date): exact repeats collapse; differing rows keep the first by value."""
+    """One row per (symbol, date): exact repeats collapse; differing rows keep the first by value.
+
+    Rows are hash-partitioned by symbol once; the repeat removal, the per-key choice and every
+    later per-symbol window reuse that partitioning (a symbol holds one row per trading day).
+    """
     return first_per_key(
-        bars.dropDuplicates(),
+        bars.repartition("symbol").dropDuplicates(),
         ["symbol", "date"],
         [F.col(c).asc_nulls_last() for c in PRICE_COLUMNS],
     )
