@@ -76,13 +76,14 @@ def merge_by_key(batch: DataFrame, target: str, keys: list[str], day_col: str, s
     if batch.isEmpty():
         return
     batch = batch.withColumn("_day", F.to_date(day_col))
-    if _path_exists(spark, target):
-        days = batch.select("_day").distinct()
-        old = spark.read.parquet(target).join(F.broadcast(days), "_day", "left_semi")
-        keep = old.join(batch.select(*keys), on=keys, how="left_anti")
-        merged = keep.unionByName(batch)
-    else:
-        merged = batch
+    if not _path_exists(spark, target):
+        # Nothing to merge with: the first batch is written as the table directly.
+        batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_day").parquet(target)
+        return
+    days = batch.select("_day").distinct()
+    old = spark.read.parquet(target).join(F.broadcast(days), "_day", "left_semi")
+    keep = old.join(batch.select(*keys), on=keys, how="left_anti")
+    merged = keep.unionByName(batch)
     merged.write.mode("overwrite").partitionBy("_day").parquet(staging)
     (
         spark.read.schema(merged.schema).parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
