@@ -82,6 +82,20 @@ def doc_terms(df: DataFrame, doc: str, text: Column | str) -> DataFrame:
     return remove_stopwords(stem_terms(tokenize(df, doc, text)))
 
 
+def doc_term_counts(df: DataFrame, doc: str, text: Column | str, term: str = "term") -> DataFrame:
+    """(doc, term, count): the same counts as ``term_counts(doc_terms(...))``, computed cheaper.
+
+    Words are counted per document before stemming (with map-side partial aggregation), so the
+    join with the stem dictionary moves one row per (document, word) instead of one per
+    occurrence, and a very common word no longer sends every occurrence to one task. Words
+    that share a stem are then added together.
+    """
+    words = tokenize(df, doc, text)
+    per_word = words.groupBy(doc, "word").agg(F.count(F.lit(1)).alias("count"))
+    stemmed = remove_stopwords(stem_terms(per_word, out=term), term)
+    return stemmed.groupBy(doc, term).agg(F.sum("count").cast("bigint").alias("count"))
+
+
 def term_counts(terms: DataFrame, doc: str, term: str = "term") -> DataFrame:
     """Occurrences of each term in each document."""
     return terms.groupBy(doc, term).agg(F.count(F.lit(1)).alias("count"))

@@ -52,7 +52,7 @@ def banded(cleaned: DataFrame, n_bins: int = 10) -> DataFrame:
 
 def fit_vocabulary(docs: DataFrame, **prune) -> tuple[DataFrame, DataFrame, int]:
     """Counts per (Id, term), the pruned vocabulary and the number of documents."""
-    counts = X.term_counts(X.doc_terms(docs, "Id", "text"), "Id")
+    counts = X.doc_term_counts(docs, "Id", "text")
     n_docs = docs.count()
     vocab = X.prune_vocabulary(X.vocabulary(counts, "Id"), n_docs, **prune)
     return counts, vocab, n_docs

@@ -105,3 +105,22 @@ def test_split_sample_and_folds_sizes(spark):
         by_band.setdefault(r.band, []).append(r["count"])
     for counts in by_band.values():
         assert max(counts) - min(counts) <= 1
+
+
+def test_counting_before_stemming_equals_counting_occurrences(spark):
+    docs = spark.createDataFrame(
+        [
+            (1, "Running runs RUN; the runner ran"),
+            (2, "the the the and of"),
+            (3, None),
+            (4, ""),
+            (5, "Engineers engineering engineered, engineer's 3.5 days"),
+            (5, "engineers again"),
+        ],
+        "Id int, text string",
+    )
+    want = X.term_counts(X.doc_terms(docs, "Id", "text"), "Id")
+    got = X.doc_term_counts(docs, "Id", "text")
+    assert got.schema["count"].dataType == want.schema["count"].dataType
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert got.count() > 0
