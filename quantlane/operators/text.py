@@ -66,7 +66,10 @@ def tokenize(df: DataFrame, doc: str, text: Column | str, out: str = "word") ->
 
 def stem_terms(words: DataFrame, word: str = "word", out: str = "term") -> DataFrame:
     """Replace each word by its Snowball English stem, computed once per distinct word."""
-    dictionary = words.select(word).distinct().withColumn(out, stem_udf(F.col(word)))
+    # Marked non-deterministic so the optimizer evaluates the stemmer once per distinct word
+    # instead of copying the call into filters it pushes below the later joins.
+    stemmer = stem_udf.asNondeterministic()
+    dictionary = words.select(word).distinct().withColumn(out, stemmer(F.col(word)))
     return words.join(dictionary, on=word, how="inner").drop(word)
 
 
