@@ -68,6 +68,8 @@ def exact_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     groups = hashed.groupBy(F.col("__full").alias("__group")).agg(
         F.max(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size")
     )
+    # Written out, so that the join shuffles both sides itself and can split a large group.
+    groups = cut_lineage(groups)
     columns = [F.col(c) for c in df.columns]
     copies = hashed.join(groups, F.col("__full") == F.col("__group")).select(*columns, "keep_id", "group_size")
     alone = marked.filter("not __suspect").select(

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantlane.llm import exact_dedup, line_dedup, packing, simhash, token_files
+from quantlane.llm import decontaminate, exact_dedup, language, line_dedup, packing, page_text, simhash, token_files
 from quantlane.llm.frames import lower_ascii, read_corpus
 from quantlane.session import cut_lineage, work_dir
 
@@ -57,3 +57,26 @@ def token_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_dir(spark, "token-files")
     token_files.write_token_files(read_corpus(spark, data_dir), path, tokenizer_definition("word_bpe_49k.json"), end_id=2)
     return token_files.token_spans(spark, path)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them.
+
+    The quarter whose CRC-32 of the id is 2 modulo 4 is held out, to measure accuracy.
+    """
+    docs = read_corpus(spark, data_dir).select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = language.train(docs.filter(~held_out))
+    marked = language.identify(docs.select("doc_id", "text", held_out.alias("held_out")), model)
+    return marked.select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = read_corpus(spark, data_dir, "pages").select("page_id", "url", "html")
+    return page_text.extract_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that a document contains, up to 5 edits for each hundred characters."""
+    return decontaminate.benchmark_matches(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))

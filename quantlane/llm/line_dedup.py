@@ -130,6 +130,8 @@ def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "
     id_type = rows.schema["id"].dataType.simpleString()
     lines = cut_lineage(rows.mapInArrow(suspects, f"id {id_type}, line binary"))
     owners = lines.groupBy("line").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
+    # Written out, so that the join shuffles both sides itself and can split a common line.
+    owners = cut_lineage(owners)
     later = lines.join(owners, "line").filter("id > first").groupBy(F.col("id").alias("__id"))
     gone = free_name("gone", df.columns)
     later = later.agg(F.collect_set("line").alias(gone))
