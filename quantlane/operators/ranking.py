@@ -5,6 +5,9 @@ range-partitioned on (group, order) instead, so a hot group is spread over many
 numbers its rows locally after sorting, and a small table of per-partition counts, one row per
 (partition, group), gives each partition its offset. The result equals
 ``row_number() over (partition by group order by order)``.
+
+Spark samples the range bounds anew each time it evaluates such a partitioning. The partitioned rows
+are therefore written once to the checkpoint folder, so that rows and offsets agree.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quantlane.session import cut_lineage
+
 
 def _cols(cols: Sequence[str | Column] | str | None) -> list:
     if cols is None:
@@ -42,6 +47,7 @@ def global_rank(
     ranged = keyed.repartitionByRange(n, *group_cols, *okeys).sortWithinPartitions(*group_cols, *okeys)
     # After the sort, the generated id increases along each partition in sort order.
     ranged = ranged.withColumns({"__rk_pid": F.spark_partition_id(), "__rk_mid": F.monotonically_increasing_id()})
+    ranged = cut_lineage(ranged)
     counts = ranged.groupBy("__rk_pid", *group_cols).agg(F.count(F.lit(1)).alias("__rk_cnt"), F.min("__rk_mid").alias("__rk_first"))
     before = Window.partitionBy(*group_cols).orderBy("__rk_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__rk_off", F.coalesce(F.sum("__rk_cnt").over(before), F.lit(0))).drop("__rk_cnt")
@@ -85,7 +91,7 @@ def global_running_sum(
     a table with one row per partition.
     """
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, order).withColumn("__rk_pid", F.spark_partition_id())
+    ranged = cut_lineage(df.repartitionByRange(n, order).withColumn("__rk_pid", F.spark_partition_id()))
     local = Window.partitionBy("__rk_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranged = ranged.withColumn("__rk_local", F.sum(value).over(local))
     totals = ranged.groupBy("__rk_pid").agg(F.sum(value).alias("__rk_tot"))

@@ -1,8 +1,9 @@
 """Streaming jobs: daily news sentiment, the append-only asset dictionary, and daily scoring
 of the prediction template with the stored news model.
 
-Each job reads its tables as file streams from the data folder, keeps checkpoints and sinks in a
-fresh folder under the session's shared checkpoint root, and returns the sink read back.
+Each job reads its tables as file streams from the data folder and returns the sink read back. Give
+``folder`` a lasting place for checkpoints, dictionary and output, and the next run goes on where
+this one ended; without it, a run takes a new folder under the session's shared checkpoint root.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantlane.operators.market import bar_features, code_dictionary
+from quantlane.operators.market import code_dictionary
 from quantlane.plans import models as MD
 from quantlane.session import work_dir
 from quantlane.sources.tables import read_table
@@ -23,47 +24,43 @@ def feed_glob(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parq[u]et"
 
 
-def streaming_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = work_dir(spark, "daily-sentiment")
+def streaming_daily_sentiment(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    base = folder or work_dir(spark, "daily-sentiment")
     S.stream_daily_sentiment(spark, feed_glob(data_dir, "news_items"), f"{base}/table", f"{base}/checkpoint")
     return S.read_daily_sentiment(spark, f"{base}/table")
 
 
-def asset_code_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = work_dir(spark, "asset-dictionary")
+def asset_code_dictionary(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    base = folder or work_dir(spark, "asset-dictionary")
     paths = {t: feed_glob(data_dir, t) for t in ["market_bars", "prediction_template"]}
     S.stream_asset_dictionary(spark, paths, f"{base}/dictionary", f"{base}/checkpoint")
     return S.read_dictionary(spark, f"{base}/dictionary")
 
 
-def _train_for_scoring(spark: SparkSession, data_dir: str, dictionary_path: str):
-    """Fit the news model with asset numbers from the training days' dictionary (stored as the
-    dictionary's first batch), and return a scoring function for feature rows."""
-    market = read_table(spark, data_dir, "market_bars")
-    news = read_table(spark, data_dir, "news_items")
-    training_bars = market.filter(F.col("time") < F.lit(MD.HOLDOUT_START).cast("timestamp"))
-    dictionary = code_dictionary(training_bars)
-    first_seen = training_bars.groupBy("assetCode").agg(F.min("time").alias("first_seen"))
-    dictionary.join(first_seen, "assetCode").select(
-        "assetCode", F.col("asset_index").alias("code_index"), "first_seen", F.lit(0).alias("batch")
-    ).write.mode("overwrite").partitionBy("batch").parquet(dictionary_path)
-    frame = MD.news_frame(bar_features(market, news, dictionary)).cache()
-    indexer, model, med, mad = MD.fit_news_model(frame)
+def _prepare_scoring(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Store the news model, and number the assets of its training days as the dictionary's first
+    batch, unless an earlier run did."""
+    if not S.path_exists(spark, f"{folder}/dictionary/_SUCCESS"):
+        bars = read_table(spark, data_dir, "market_bars").filter(F.col("time") < F.lit(MD.HOLDOUT_START).cast("timestamp"))
+        first_seen = bars.groupBy("assetCode").agg(F.min("time").alias("first_seen"))
+        code_dictionary(bars).join(first_seen, "assetCode").select(
+            "assetCode", F.col("asset_index").alias("code_index"), "first_seen", F.lit(0).alias("batch")
+        ).write.mode("overwrite").partitionBy("batch").parquet(f"{folder}/dictionary")
+    if not S.path_exists(spark, f"{folder}/model/scale/_SUCCESS"):
+        MD.news_return_model(spark, data_dir, f"{folder}/model")
 
-    def score(features: DataFrame) -> DataFrame:
-        f = MD.news_frame(features, labelled=False)
-        return MD.news_predictions(f, indexer, model, med, mad)
 
-    return market, news, score
+def daily_confidence_scoring(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    base = folder or work_dir(spark, "daily-scoring")
+    _prepare_scoring(spark, data_dir, base)
+    model = MD.load_news_model(spark, f"{base}/model")
 
+    def score(features: DataFrame) -> DataFrame:
+        return MD.news_predictions(MD.news_frame(features, labelled=False), *model)
 
-def daily_confidence_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = work_dir(spark, "daily-scoring")
-    dictionary_path = f"{base}/dictionary"
-    market, news, score = _train_for_scoring(spark, data_dir, dictionary_path)
     S.stream_scoring(
-        spark, feed_glob(data_dir, "prediction_template"), market, news, dictionary_path, score,
-        f"{base}/predictions", f"{base}/checkpoint",
+        spark, feed_glob(data_dir, "prediction_template"), read_table(spark, data_dir, "market_bars"),
+        read_table(spark, data_dir, "news_items"), f"{base}/dictionary", score, f"{base}/predictions", f"{base}/checkpoint",
     )
     return S.read_predictions(spark, f"{base}/predictions")
 

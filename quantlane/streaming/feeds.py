@@ -2,8 +2,8 @@
 
 Sources are file streams (one or more files per day) with a declared schema. Every query keeps
 its progress in a checkpoint folder, so a stopped job resumes without losing or repeating
-input. Sinks are written from ``foreachBatch`` as keyed merges or per-batch overwrites, which
-makes a replayed micro-batch harmless.
+input. Sinks are written from ``foreachBatch`` and replace whole days or batches, which makes a
+replayed micro-batch harmless.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantlane.functions.columns import SECONDS_PER_DAY
+from quantlane.functions.columns import SECONDS_PER_DAY, day_key
 from quantlane.operators.market import SENTIMENT_COLUMNS, bar_features
 from quantlane.operators.ranking import global_rank
 from quantlane.sources.tables import schema_of
@@ -27,7 +27,7 @@ def read_feed(spark: SparkSession, path: str, table: str, files_per_trigger: int
     return reader.parquet(path)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -45,70 +45,63 @@ def run_available(query_builder: Callable[[], object]) -> None:
 
 # -- daily sentiment ---------------------------------------------------------------------------
 
-def sentiment_updates(news: DataFrame, delay: str = "3 days") -> DataFrame:
-    """Streaming per-day sums of relevance-weighted sentiment per asset name.
-
-    Exact repeats are dropped within the watermark; days are UTC calendar days (tumbling
-    one-day windows), keyed at 22:00 UTC. The watermark bounds the state kept.
-    """
-    rows = news.withWatermark("time", delay).dropDuplicates()
+def day_sentiment(rows: DataFrame) -> DataFrame:
+    """Relevance-weighted sentiment per UTC day (keyed at 22:00) and asset name, repeats counted once."""
     aggs = [F.count(F.lit(1)).alias("n_items")]
     for c in SENTIMENT_COLUMNS:
         ok = F.col("relevance").isNotNull() & F.col(c).isNotNull()
         aggs.append(F.sum(F.when(ok, F.col("relevance") * F.col(c))).alias(f"wx_{c}"))
         aggs.append(F.sum(F.when(ok, F.col("relevance"))).alias(f"w_{c}"))
-    g = rows.groupBy(F.window("time", "1 day"), "assetName").agg(*aggs)
+    g = rows.dropDuplicates().withColumn("day_key", day_key("time")).groupBy("day_key", "assetName").agg(*aggs)
     return g.select(
-        (F.col("window.start") + F.expr("INTERVAL 22 HOURS")).alias("day_key"),
+        "day_key",
         "assetName",
         F.col("n_items").cast("bigint"),
         *[F.when(F.col(f"w_{c}") != 0, F.col(f"wx_{c}") / F.col(f"w_{c}")).cast("double").alias(c) for c in SENTIMENT_COLUMNS],
     )
 
 
-def merge_by_key(batch: DataFrame, target: str, keys: list[str], day_col: str, staging: str) -> None:
-    """Replace the batch's keys in a day-partitioned Parquet table (other keys and days stay).
+def stream_daily_sentiment(
+    spark: SparkSession, news_path: str, target: str, checkpoint: str, files_per_trigger: int | None = None,
+) -> None:
+    """Run the daily sentiment stream over what is available, into the table ``target``.
 
-    Only the days in the batch are read and rewritten. The merged days go to a staging folder
-    first, since a Spark job cannot overwrite the files it reads.
+    Arrived rows are kept beside the checkpoint. Each batch recomputes the days it touches and adds
+    them under its own number; readers take each day from its last batch. So news that is late by
+    any time reopens its day, and a batch that is run again after a stop changes nothing.
     """
-    spark = batch.sparkSession
-    if batch.isEmpty():
-        return
-    batch = batch.withColumn("_day", F.to_date(day_col))
-    if not _path_exists(spark, target):
-        # Nothing to merge with: the first batch is written as the table directly.
-        batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_day").parquet(target)
-        return
-    days = batch.select("_day").distinct()
-    old = spark.read.parquet(target).join(F.broadcast(days), "_day", "left_semi")
-    keep = old.join(batch.select(*keys), on=keys, how="left_anti")
-    merged = keep.unionByName(batch)
-    merged.write.mode("overwrite").partitionBy("_day").parquet(staging)
-    (
-        spark.read.schema(merged.schema).parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_day").parquet(target)
-    )
+    news = read_feed(spark, news_path, "news_items", files_per_trigger)
+    arrived = f"{checkpoint}/arrived"
 
-
-def stream_daily_sentiment(
-    spark: SparkSession, news_path: str, target: str, checkpoint: str, delay: str = "3 days",
-    files_per_trigger: int | None = None,
-) -> None:
-    """Run the daily sentiment stream over what is available, merging into ``target``."""
-    updates = sentiment_updates(read_feed(spark, news_path, "news_items", files_per_trigger), delay)
+    def put(rows: DataFrame, path: str, batch_id: int) -> None:
+        writer = rows.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(batch, target, ["day_key", "assetName"], "day_key", f"{checkpoint}/staging/{batch_id}")
+        if batch.isEmpty():
+            return
+        # Sorted, so that row groups outside the days asked for are skipped.
+        put(batch.repartitionByRange("time").sortWithinPartitions("time"), arrived, batch_id)
+        days = batch.select(day_key("time").alias("_day")).distinct()
+        first, last = days.agg(F.min("_day"), F.max("_day")).first()
+        rows = spark.read.parquet(arrived).drop("_batch").filter(
+            (F.col("time") >= F.lit(first) - F.expr("INTERVAL 22 HOURS")) & (F.col("time") < F.lit(last) + F.expr("INTERVAL 2 HOURS"))
+        )
+        # One row for each calendar day in the batch.
+        touched = rows.withColumn("_day", day_key("time")).join(F.broadcast(days), "_day", "left_semi").drop("_day")
+        put(day_sentiment(touched), target, batch_id)
 
     run_available(
-        lambda: updates.writeStream.outputMode("update").foreachBatch(write)
+        lambda: news.writeStream.foreachBatch(write)
         .option("checkpointLocation", f"{checkpoint}/state").trigger(availableNow=True).start()
     )
 
 
 def read_daily_sentiment(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select("day_key", "assetName", "n_items", *SENTIMENT_COLUMNS)
+    """The latest state of every day."""
+    rows = spark.read.parquet(target)
+    latest = rows.groupBy("day_key").agg(F.max("_batch").alias("_batch"))
+    return rows.join(latest, ["day_key", "_batch"]).select("day_key", "assetName", "n_items", *SENTIMENT_COLUMNS)
 
 
 # -- append-only asset dictionary --------------------------------------------------------------
@@ -121,7 +114,7 @@ def extend_dictionary(batch: DataFrame, dictionary: str, batch_id: int) -> None:
         return
     seen = batch.filter(F.col("assetCode").isNotNull()).groupBy("assetCode").agg(F.min("time").alias("first_seen"))
     start = 0
-    if _path_exists(spark, dictionary):
+    if path_exists(spark, dictionary):
         known = spark.read.parquet(dictionary).filter(F.col("batch") < batch_id)
         seen = seen.join(known.select("assetCode"), "assetCode", "left_anti")
         top = known.agg(F.max("code_index")).first()[0]
@@ -163,6 +156,11 @@ def score_template_batch(
     asset numbers), the model's prediction, and a null confidence for assets without a bar."""
     req = template.select("time", "assetCode").distinct()
     days = req.select("time").distinct()
+    # The span of days, as literals on time, reaches the Parquet scans of bars and news.
+    first, last = days.agg(F.min("time"), F.max("time")).first()
+    market = market.filter(F.col("time").between(F.lit(first), F.lit(last)))
+    day = F.expr("INTERVAL 1 DAY")
+    news = news.filter(F.col("time").between(F.lit(first) - day, F.lit(last) + day))
     bars = market.join(F.broadcast(days), "time", "left_semi")
     day_news = news.withColumn("_dk", F.timestamp_seconds(F.floor(F.unix_seconds("time") / SECONDS_PER_DAY) * SECONDS_PER_DAY + 22 * 3600))
     day_news = day_news.join(F.broadcast(days.withColumnRenamed("time", "_dk")), "_dk", "left_semi").drop("_dk")

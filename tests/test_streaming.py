@@ -28,6 +28,8 @@ def _days():
             rows.append(rows[0])  # an exact repeat
         if d == 3:
             rows.append(_news_row(base + dt.timedelta(days=1, hours=2), "Alpha", 0.5, 0.1, 0.9, 7, "late"))
+        if d == 4:
+            rows.append(_news_row(base - dt.timedelta(days=10), "Alpha", 0.5, 0.1, 0.9, 7, "ten days late"))
         days.append(rows)
     return days
 
