@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quantlane.llm import decontaminate, exact_dedup, language, line_dedup, packing, page_text, simhash, token_files
 from quantlane.llm.frames import lower_ascii, read_corpus
+from quantlane.llm.repeated_passages import drop_repeated_passages
 from quantlane.session import cut_lineage, work_dir
 
 
@@ -80,3 +81,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item that a document contains, up to 5 edits for each hundred characters."""
     return decontaminate.benchmark_matches(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes removed from each document because they lie in a 400-byte string that occurs again."""
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    cleaned = drop_repeated_passages(docs, width=400)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
