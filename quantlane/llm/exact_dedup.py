@@ -10,38 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quantlane.llm.bitmaps import bitmap_of, flag
 from quantlane.llm.frames import free_name, lower_ascii
 from quantlane.session import cut_lineage
 
-# Positions in a bitmap. At one bit each this is 8 MB, whatever the size of the corpus; with
-# many groups more rows share a bit and reach the next step, which decides exactly.
-BITMAP_POSITIONS = 1 << 26
 PREFIX_CHARS = 256
 
 
-def _position(*keys: Column) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(BITMAP_POSITIONS))
-
-
 def _repeated(df: DataFrame, *keys: Column) -> DataFrame:
-    """Bitmap of the key combinations that occur in more than one row: at most 2,048 rows."""
-    counts = df.groupBy(*[k.alias(f"k{i}") for i, k in enumerate(keys)]).agg(F.count(F.lit(1)).alias("n"))
-    spot = counts.filter("n > 1").select(_position(*[F.col(f"k{i}") for i in range(len(keys))]).alias("p"))
-    bits = spot.groupBy(F.bitmap_bucket_number("p").alias("__bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("__bits")
-    )
-    return cut_lineage(bits)
-
-
-def _flag(df: DataFrame, bitmap: DataFrame, out: str, *keys: Column) -> DataFrame:
-    """Add ``out``: true where the keys' bit is set. The bitmap is bounded, so it is broadcast."""
-    spot = _position(*keys)
-    bit = F.bitmap_bit_position(spot)
-    byte = F.conv(F.hex(F.substring("__bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    is_set = F.expr("shiftright(__byte, __shift)").bitwiseAND(F.lit(1)) == 1
-    joined = df.join(F.broadcast(bitmap), F.bitmap_bucket_number(spot) == F.col("__bucket"), "left")
-    joined = joined.withColumns({"__byte": byte, "__shift": F.pmod(bit, F.lit(8)).cast("int")})
-    return joined.withColumn(out, F.coalesce(is_set, F.lit(False))).drop("__bucket", "__bits", "__byte", "__shift")
+    """Bitmap of the key combinations that occur in more than one row."""
+    names = [f"k{i}" for i in range(len(keys))]
+    counts = df.groupBy(*[k.alias(n) for k, n in zip(keys, names)]).agg(F.count(F.lit(1)).alias("n"))
+    return bitmap_of(counts.filter("n > 1"), *map(F.col, names))
 
 
 def exact_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -59,11 +39,11 @@ def exact_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     prefix = F.xxhash64(lower_ascii(F.substring(text, 1, PREFIX_CHARS)))
 
     same_size = _repeated(df, size)
-    close = _flag(df, same_size, "__same_size", size)
+    close = flag(df, same_size, "__same_size", size)
     same_prefix = _repeated(close.filter("__same_size"), size, prefix)
 
     # The prefix is hashed again only where the length is shared.
-    marked = _flag(close, same_prefix, "__suspect", size, F.when(F.col("__same_size"), prefix)).drop("__same_size")
+    marked = flag(close, same_prefix, "__suspect", size, F.when(F.col("__same_size"), prefix)).drop("__same_size")
     hashed = marked.filter("__suspect").withColumn("__full", F.sha2(lower_ascii(text), 256))
     groups = hashed.groupBy(F.col("__full").alias("__group")).agg(
         F.max(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size")

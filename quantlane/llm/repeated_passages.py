@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quantlane.llm.bitmaps import bitmap_of, flag
 from quantlane.llm.frames import free_name, map_columns
-from quantlane.session import cut_lineage
+from quantlane.session import cut_lineage, work_dir
 
 GRAM = 32
 PLACE_BITS = 28  # an anchor's place is kept in the low bits beside its hash; texts may have 256 MB
@@ -137,7 +138,9 @@ def _repeated_windows(rows: DataFrame, open_runs: DataFrame, width: int) -> Data
     wanted = example.groupBy(F.col("r.row").alias("row")).agg(
         F.collect_list(F.struct("r.first", "r.last", "span")).alias("runs")
     )
-    windows = rows.join(wanted, "row").select("text", "runs").mapInArrow(spread, "span bigint, step int, window bigint")
+    wanted = cut_lineage(wanted)
+    texts = flag(rows, bitmap_of(wanted, F.col("row")), "__wanted", F.col("row")).filter("__wanted")
+    windows = texts.join(wanted, "row").select("text", "runs").mapInArrow(spread, "span bigint, step int, window bigint")
     shared = F.min("span").over(Window.partitionBy("window")) != F.max("span").over(Window.partitionBy("window"))
     hits = windows.withColumn("shared", shared).filter("shared")
     return hits.groupBy("span").agg(F.collect_set("step").alias("steps"))
@@ -157,10 +160,14 @@ def drop_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: str
     keyed = df.withColumn(row, F.xxhash64(F.col(id_col), text))
     rows = keyed.select(F.col(row).alias("row"), text.alias("text"))
 
-    runs = cut_lineage(_runs(rows, width))
+    # Written as Parquet, which takes half the room of a checkpoint.
+    path = work_dir(df.sparkSession, "window-runs")
+    _runs(rows, width).write.parquet(path)
+    runs = df.sparkSession.read.parquet(path)
     groups = runs.groupBy("near").agg(F.count(F.lit(1)).alias("n"), F.min("span").alias("a"), F.max("span").alias("b"))
     groups = cut_lineage(groups.filter("n > 1").select("near", (F.col("a") == F.col("b")).alias("same")))
-    candidates = cut_lineage(runs.join(groups, "near"))
+    shared = flag(runs, bitmap_of(groups, F.col("near")), "__shared", F.col("near")).filter("__shared").drop("__shared")
+    candidates = cut_lineage(shared.join(groups, "near"))
 
     open_runs = candidates.filter("not same")
     copies = open_runs.groupBy("span").agg((F.count(F.lit(1)) > 1).alias("copied"))
@@ -194,6 +201,13 @@ def drop_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: str
 
         return cut
 
-    joined = keyed.join(covered, F.col(row) == F.col("__row"), "left").drop("__row", row)
+    # Texts without a repeat are left where they are; only the others meet their parts in a join.
+    covered = cut_lineage(covered)
+    met = free_name("met", df.columns)
+    keyed = flag(keyed, bitmap_of(covered, F.col("__row")), met, F.col(row))
+    kind = covered.schema[parts].dataType
+    clean = keyed.filter(~F.col(met)).withColumn(parts, F.lit(None).cast(kind))
+    joined = keyed.filter(met).join(covered, F.col(row) == F.col("__row"), "left").drop("__row")
+    both = joined.unionByName(clean).drop(row, met)
     added = "kept binary, n_bytes bigint, n_removed bigint, n_spans bigint"
-    return map_columns(joined, [text_col, parts], added, make).drop(parts)
+    return map_columns(both, [text_col, parts], added, make).drop(parts)
