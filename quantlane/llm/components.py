@@ -42,4 +42,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if now == seen:
             break
         seen = now
-    return stars.select("node", F.col("low").alias("component"))
+    smallest = stars.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
+    return stars.select("node", F.col("low").alias("component")).unionByName(smallest)

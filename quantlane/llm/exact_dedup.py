@@ -34,25 +34,26 @@ def exact_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     an id are kept only if no equal text has one. An empty table gives an empty result.
     """
     df = df.drop("keep_id", "group_size", "kept")
+    sized, suspect, full = (free_name(n, df.columns) for n in ("same_size", "suspect", "full_hash"))
     text = F.coalesce(F.col(text_col), F.lit(""))
     size = F.octet_length(text)
     prefix = F.xxhash64(lower_ascii(F.substring(text, 1, PREFIX_CHARS)))
 
     same_size = _repeated(df, size)
-    close = flag(df, same_size, "__same_size", size)
-    same_prefix = _repeated(close.filter("__same_size"), size, prefix)
+    close = flag(df, same_size, sized, size)
+    same_prefix = _repeated(close.filter(F.col(sized)), size, prefix)
 
     # The prefix is hashed again only where the length is shared.
-    marked = flag(close, same_prefix, "__suspect", size, F.when(F.col("__same_size"), prefix)).drop("__same_size")
-    hashed = marked.filter("__suspect").withColumn("__full", F.sha2(lower_ascii(text), 256))
-    groups = hashed.groupBy(F.col("__full").alias("__group")).agg(
+    marked = flag(close, same_prefix, suspect, size, F.when(F.col(sized), prefix)).drop(sized)
+    hashed = marked.filter(F.col(suspect)).withColumn(full, F.sha2(lower_ascii(text), 256))
+    groups = hashed.groupBy(F.col(full).alias(f"of_{full}")).agg(
         F.max(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size")
     )
     # Written out, so that the join shuffles both sides itself and can split a large group.
     groups = cut_lineage(groups)
     columns = [F.col(c) for c in df.columns]
-    copies = hashed.join(groups, F.col("__full") == F.col("__group")).select(*columns, "keep_id", "group_size")
-    alone = marked.filter("not __suspect").select(
+    copies = hashed.join(groups, F.col(full) == F.col(f"of_{full}")).select(*columns, "keep_id", "group_size")
+    alone = marked.filter(~F.col(suspect)).select(
         *columns, F.col(id_col).alias("keep_id"), F.lit(1).cast("bigint").alias("group_size")
     )
     both = alone.unionByName(copies)

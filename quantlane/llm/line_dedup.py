@@ -132,8 +132,8 @@ def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "
     owners = lines.groupBy("line").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
     # Written out, so that the join shuffles both sides itself and can split a common line.
     owners = cut_lineage(owners)
-    later = lines.join(owners, "line").filter("id > first").groupBy(F.col("id").alias("__id"))
-    gone = free_name("gone", df.columns)
+    gone, of = free_name("gone", df.columns), free_name("gone_from", df.columns)
+    later = lines.join(owners, "line").filter("id > first").groupBy(F.col("id").alias(of))
     later = later.agg(F.collect_set("line").alias(gone))
 
     def make():
@@ -155,7 +155,7 @@ def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "
 
         return clean
 
-    joined = df.join(later, df[id_col] == later["__id"], "left").drop("__id")
+    joined = df.join(later, df[id_col] == later[of], "left").drop(of)
     cleaned = map_columns(joined, [text_col, gone], f"`{text_col}` string, n_lines bigint, n_dropped bigint", make)
     order = [c for c in df.columns if c not in ("n_lines", "n_dropped")]
     return cleaned.select(*order, "n_lines", "n_dropped")
