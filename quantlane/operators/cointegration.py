@@ -76,7 +76,7 @@ def monthly_differences(system: DataFrame, codes: Sequence[str] = VARIABLES) ->
 def correlation_matrix(diffs: DataFrame, codes: Sequence[str] = VARIABLES) -> DataFrame:
     """Pearson correlation of every ordered pair per system; null below two rows or for a zero
     deviation; 1 on the diagonal. One aggregate of pairwise moments."""
-    aggs = [F.count(F.lit(1)).alias("_n")]
+    aggs = [F.count("month_end").alias("_n")]
     for i, a in enumerate(codes):
         for b in codes[i + 1:]:
             aggs.append(F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b))).alias(f"{a}|{b}"))

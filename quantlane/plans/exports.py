@@ -68,8 +68,10 @@ def autocorrelations(spark: SparkSession, data_dir: str, max_lag: int = 36) -> D
 
 
 def ljung_box_test(spark: SparkSession, data_dir: str, lag: int = 24) -> DataFrame:
-    x = consecutive_log_changes(monthly_exports(spark, data_dir))
-    return D.ljung_box(x, KEY, "month", "x", lag=lag)
+    """One row for each series; one without two consecutive months has no changes and no test."""
+    months = monthly_exports(spark, data_dir)
+    tested = D.ljung_box(consecutive_log_changes(months), KEY, "month", "x", lag=lag)
+    return months.select(KEY).distinct().join(tested, KEY, "left").fillna({"n": 0})
 
 
 def adf_unit_root(spark: SparkSession, data_dir: str) -> DataFrame:

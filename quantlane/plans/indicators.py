@@ -36,7 +36,10 @@ def log_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def differenced_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.correlation_matrix(C.monthly_differences(_system(spark, data_dir)))
+    """The matrix of every system; one with a single month has no differences and null entries."""
+    system = _system(spark, data_dir)
+    differences = C.monthly_differences(system)
+    return C.correlation_matrix(system.select("system_id").distinct().join(differences, "system_id", "left"))
 
 
 def adf_trend_test(spark: SparkSession, data_dir: str, lags: int = 12) -> DataFrame:
