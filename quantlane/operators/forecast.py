@@ -1,11 +1,12 @@
 """Seasonal ARIMA on many series at once: (0,1,1)(0,0,1)[12] with drift on log values.
 
-Fits run per series inside ``applyInPandas`` (a series is bounded by its calendar span), by
-conditional least squares: the differenced logs w_t = c + e_t + theta e_{t-1} + Theta e_{t-s}
-+ theta Theta e_{t-s-1}, with pre-sample errors 0, minimised by a Nelder-Mead search on
-parameters kept inside the invertible region (Box and Jenkins 1970). Forecast variances come
-from the psi weights of the integrated MA polynomial; bounds are mapped back with exp, without
-bias adjustment. Each series reports a status, so one bad series cannot fail the job.
+Fits run per series inside ``applyInPandas`` (a series is bounded by its calendar span). The changes
+of the log values are w_t = c + e_t + a e_{t-1} + b e_{t-12} + a b e_{t-13}. Their covariance is known
+for any a and b, so the exact likelihood of the known months, given the first, needs no start values
+and no filled gaps: over a missing month, the known change is the sum of two. Drift and variance
+follow in closed form, which leaves a search over a and b in [-1, 1]. Forecasts are conditional
+expectations, mapped back with exp without bias adjustment. Each series reports a status, so one bad
+series cannot fail the job.
 """
 
 from __future__ import annotations
@@ -26,23 +27,7 @@ def _ma_poly(theta: float, stheta: float, period: int) -> np.ndarray:
     return ma
 
 
-def css_residuals(w: np.ndarray, c: float, theta: float, stheta: float, period: int = 12) -> np.ndarray:
-    """Conditional residuals of the differenced series (errors before the start are 0)."""
-    n = len(w)
-    e = np.zeros(n)
-    for t in range(n):
-        v = w[t] - c
-        if t >= 1:
-            v -= theta * e[t - 1]
-        if t >= period:
-            v -= stheta * e[t - period]
-        if t >= period + 1:
-            v -= theta * stheta * e[t - period - 1]
-        e[t] = v
-    return e
-
-
-def nelder_mead(f, x0, step=0.1, tol=1e-10, max_iter=600):
+def nelder_mead(f, x0, step=0.1, tol=1e-12, max_iter=600):
     """Minimise ``f`` by the Nelder-Mead simplex method (reflection, expansion, contraction)."""
     x0 = np.asarray(x0, dtype=float)
     n = len(x0)
@@ -76,91 +61,118 @@ def nelder_mead(f, x0, step=0.1, tol=1e-10, max_iter=600):
     return simplex[i], values[i]
 
 
-def fit_sarima(y: np.ndarray, period: int = 12, start: tuple[float, float, float] | None = None) -> dict:
-    """Fit the model to log values ``y`` (in time order). Returns coefficients, their standard
-    errors, sigma^2, log-likelihood, AIC, AICc, BIC, the residuals and a status."""
-    y = np.asarray(y, dtype=float)
-    if len(y) < 2 * period + 3 or not np.all(np.isfinite(y)):
+class KnownMonths:
+    """The known months of one series: period numbers ``t`` (ascending, gaps allowed) and values."""
+
+    def __init__(self, z: np.ndarray, t: np.ndarray, period: int):
+        self.period = period
+        self.last = float(z[-1])
+        self.change, self.span = np.diff(z), np.diff(t).astype(float)
+        self.first_change = (t[:-1] - t[0]).astype(int)
+        self.n_changes = int(t[-1] - t[0])
+        steps = np.arange(self.n_changes)
+        self.lags = np.minimum(np.abs(steps[:, None] - steps), period + 2)
+
+    def autocovariance(self, theta: float, stheta: float) -> np.ndarray:
+        """Autocovariance of the monthly changes at lags 0 to period + 2, for unit error variance."""
+        ma = _ma_poly(theta, stheta, self.period)
+        return np.append(np.correlate(ma, ma, "full")[len(ma) - 1:], 0.0)
+
+    def likelihood(self, theta: float, stheta: float) -> dict:
+        """The exact likelihood at its best drift and variance, and the one-step errors behind it."""
+        cov = self.autocovariance(theta, stheta)[self.lags]
+        n = len(self.change)
+        if n < self.n_changes:
+            cov = np.add.reduceat(np.add.reduceat(cov, self.first_change, 0), self.first_change, 1)
+        # Two more rows let one factorisation also whiten the changes and the spans.
+        both = np.zeros((n + 2, n + 2))
+        both[:n, :n] = cov
+        both[n, :n], both[n + 1, :n] = self.change, self.span
+        both[n, n] = both[n + 1, n + 1] = 1e200
+        factor = np.linalg.cholesky(both)
+        scale, change, span = np.diagonal(factor)[:n], factor[n, :n], factor[n + 1, :n]
+        drift = float(change @ span / (span @ span))
+        errors = change - drift * span
+        sigma2 = float(errors @ errors / n)
+        loglik = -0.5 * n * (math.log(2 * math.pi * sigma2) + 1.0) - float(np.log(scale).sum()) if sigma2 > 0 else math.inf
+        return {
+            "drift": drift, "ma1": theta, "sma1": stheta, "sigma2": sigma2, "loglik": loglik, "n": n,
+            "white": errors, "resid": scale * errors, "factor": factor[:n, :n], "se_drift": math.sqrt(sigma2 / (span @ span)),
+        }
+
+
+def _search(cost, start: tuple[float, float] | None) -> tuple[float, float]:
+    """The a and b of least cost, searched as angles so that both stay within [-1, 1]."""
+    if start is not None:
+        starts = [np.arcsin(np.clip(start, -1.0, 1.0))]
+    else:
+        angles = np.linspace(-math.pi / 2, math.pi / 2, 9)
+        grid = np.array([[cost((u, v)) for v in angles] for u in angles])
+        padded = np.pad(grid, 1, constant_values=np.inf)
+        around = np.min([padded[i:i + 9, j:j + 9] for i in range(3) for j in range(3)], axis=0)
+        starts = [(angles[i], angles[j]) for i, j in np.argwhere(grid == around)]
+    best, _ = min((nelder_mead(cost, s, step=0.1) for s in starts), key=lambda found: found[1])
+    return math.sin(best[0]), math.sin(best[1])
+
+
+def fit_sarima(
+    z: np.ndarray, t: np.ndarray | None = None, period: int = 12, start: tuple[float, float] | None = None
+) -> dict:
+    """Fit the model to log values ``z`` at period numbers ``t`` (consecutive when not given).
+
+    Returns coefficients, standard errors, sigma^2, log-likelihood, AIC, AICc, BIC, the one-step
+    errors of each value after the first (``resid``) and a status. ``start`` names an (a, b) near the
+    optimum, such as that of a slightly shorter series, and saves the search over the whole range.
+    """
+    z = np.asarray(z, dtype=float)
+    t = np.arange(len(z)) if t is None else np.asarray(t)
+    if len(z) < 2 * period or not np.all(np.isfinite(z)):
         return {"status": "too short or not finite"}
-    w = np.diff(y)
-    n = len(w)
+    known = KnownMonths(z, t, period)
+    slope = known.change.sum() / known.span.sum()
+    if np.max(np.abs(known.change - slope * known.span)) <= 1e-12 * max(1.0, float(np.max(np.abs(z)))):
+        return known.likelihood(0.0, 0.0) | {"status": "zero variance", "known": known, "sigma2": 0.0}
+
+    def cost(angles) -> float:
+        return -known.likelihood(math.sin(angles[0]), math.sin(angles[1]))["loglik"]
+
+    theta, stheta = _search(cost, start)
+    fit = known.likelihood(theta, stheta)
+    n, k, loglik = fit["n"], 4, fit["loglik"]
+    aic = -2 * loglik + 2 * k
+    return fit | {
+        "status": "ok", "known": known, "se": [fit["se_drift"], *_standard_errors(known, theta, stheta)], "aic": aic,
+        "aicc": aic + 2 * k * (k + 1) / max(n - k - 1, 1), "bic": -2 * loglik + k * math.log(n),
+    }
 
-    def unpack(p):
-        return p[0], math.tanh(p[1]), math.tanh(p[2])
 
-    def sse(p):
-        c, th, sth = unpack(p)
-        e = css_residuals(w, c, th, sth, period)
-        return float(e @ e)
+def _standard_errors(known: KnownMonths, theta: float, stheta: float, h: float = 1e-3) -> list[float | None]:
+    """Standard errors of a and b from the curvature of the likelihood; none at the edge of the range."""
+    if max(abs(theta), abs(stheta)) > 1 - 2 * h:
+        return [None, None]
 
-    if start is None:
-        p0 = np.array([float(np.mean(w)), 0.0, 0.0])
-    else:
-        p0 = np.array([start[0], math.atanh(max(min(start[1], 0.99), -0.99)), math.atanh(max(min(start[2], 0.99), -0.99))])
-    p, value = nelder_mead(sse, p0, step=0.05 if start is not None else 0.2)
-    c, th, sth = unpack(p)
-    e = css_residuals(w, c, th, sth, period)
-    sigma2 = float(e @ e / n)
-    if not sigma2 > 0:
-        return {"status": "zero variance", "drift": c, "ma1": th, "sma1": sth, "sigma2": 0.0, "resid": e, "n": n}
-    k = 3
-    loglik = -0.5 * n * (math.log(2 * math.pi * sigma2) + 1.0)
-    aic = -2 * loglik + 2 * (k + 1)
-    aicc = aic + 2 * (k + 1) * (k + 2) / max(n - k - 2, 1)
-    bic = -2 * loglik + (k + 1) * math.log(n)
-    se = _standard_errors(w, (c, th, sth), period, sigma2)
-    return {
-        "status": "ok", "drift": c, "ma1": th, "sma1": sth, "se": se, "sigma2": sigma2,
-        "loglik": loglik, "aic": aic, "aicc": aicc, "bic": bic, "resid": e, "n": n,
-    }
+    def at(i: int, j: int) -> float:
+        return -known.likelihood(theta + i * h, stheta + j * h)["loglik"]
+
+    mid, cross = at(0, 0), (at(1, 1) - at(1, -1) - at(-1, 1) + at(-1, -1)) / 4
+    curvature = np.array([[at(1, 0) - 2 * mid + at(-1, 0), cross], [cross, at(0, 1) - 2 * mid + at(0, -1)]]) / h ** 2
+    if np.linalg.eigvalsh(curvature)[0] <= 0:
+        return [None, None]
+    return [math.sqrt(v) for v in np.diagonal(np.linalg.inv(curvature))]
 
 
-def _standard_errors(w, params, period, sigma2):
-    """Gauss-Newton standard errors from numerical derivatives of the residuals."""
-    base = np.asarray(params, dtype=float)
-    h = 1e-5
-    e0 = css_residuals(w, *base, period)
-    J = np.zeros((len(w), 3))
-    for i in range(3):
-        p = base.copy()
-        p[i] += h
-        J[:, i] = (css_residuals(w, *p, period) - e0) / h
-    try:
-        cov = sigma2 * np.linalg.inv(J.T @ J)
-        return [float(math.sqrt(v)) if v > 0 else None for v in np.diag(cov)]
-    except np.linalg.LinAlgError:
-        return [None, None, None]
-
-
-def psi_weights(theta: float, stheta: float, h: int, period: int = 12) -> np.ndarray:
-    """psi_0..psi_{h-1} of (1 - B)^-1 (1 + theta B)(1 + Theta B^s)."""
-    ma = _ma_poly(theta, stheta, period)
-    full = np.zeros(max(h, len(ma)))
-    full[: len(ma)] = ma
-    return np.cumsum(full)[:h]
-
-
-def forecast(y: np.ndarray, fit: dict, h: int = 12, period: int = 12, z: float = Z95) -> list[tuple[int, float, float, float]]:
-    """(h, mean, lower, upper) on the original scale for horizons 1..h."""
-    y = np.asarray(y, dtype=float)
-    e = list(fit["resid"])
-    c, th, sth = fit["drift"], fit["ma1"], fit["sma1"]
-    n = len(e)
-    level = y[-1]
-    out = []
-    psi = psi_weights(th, sth, h, period)
-    for step in range(1, h + 1):
-        t = n - 1 + step
-
-        def past(j):
-            i = t - j
-            return e[i] if 0 <= i < n else 0.0
-
-        w_hat = c + th * past(1) + sth * past(period) + th * sth * past(period + 1)
-        level = level + w_hat
-        sd = math.sqrt(fit["sigma2"] * float(np.sum(psi[:step] ** 2)))
-        out.append((step, math.exp(level), math.exp(level - z * sd), math.exp(level + z * sd)))
-    return out
+def forecast(fit: dict, h: int = 12, z: float = Z95) -> list[tuple[int, float, float, float]]:
+    """(step, mean, lower, upper) on the original scale for 1 to ``h`` months after the last known one."""
+    known = fit["known"]
+    gamma = known.autocovariance(fit["ma1"], fit["sma1"])
+    ahead, past = np.arange(known.n_changes, known.n_changes + h), np.arange(known.n_changes)
+    far = len(gamma) - 1
+    with_past = np.add.reduceat(gamma[np.minimum(ahead[:, None] - past, far)], known.first_change, 1).cumsum(0)
+    own = np.diagonal(gamma[np.minimum(np.abs(ahead[:, None] - ahead), far)].cumsum(0).cumsum(1))
+    weights = np.linalg.solve(fit["factor"], with_past.T)
+    level = known.last + fit["drift"] * np.arange(1, h + 1) + weights.T @ fit["white"]
+    half = z * np.sqrt(fit["sigma2"] * np.maximum(own - (weights ** 2).sum(0), 0.0))
+    return [(i + 1, math.exp(m), math.exp(m - d), math.exp(m + d)) for i, (m, d) in enumerate(zip(level, half))]
 
 
 def inverse_roots(theta: float, stheta: float, period: int = 12) -> list[tuple[str, float, float]]:
@@ -175,16 +187,20 @@ def inverse_roots(theta: float, stheta: float, period: int = 12) -> list[tuple[s
     return roots
 
 
-def accuracy_measures(actual: np.ndarray, fitted: np.ndarray, period: int = 12) -> dict:
-    """ME, RMSE, MAE, MPE, MAPE, seasonal MASE and lag-1 error autocorrelation."""
+def accuracy_measures(actual: np.ndarray, fitted: np.ndarray, t: np.ndarray, period: int = 12) -> dict:
+    """ME, RMSE, MAE, MPE, MAPE, seasonal MASE and lag-1 error autocorrelation. Months that lie
+    ``period`` or one apart are matched by their number ``t``, so a gap pairs no other months."""
     a, f = np.asarray(actual, float), np.asarray(fitted, float)
     err = a - f
-    scale = np.mean(np.abs(a[period:] - a[:-period])) if len(a) > period else float("nan")
-    ec = err - err.mean()
-    acf1 = float((ec[1:] @ ec[:-1]) / (ec @ ec)) if len(err) > 1 and ec @ ec > 0 else None
+    values, centred = np.full((2, int(t[-1] - t[0]) + 1), np.nan)
+    values[t - t[0]], centred[t - t[0]] = a, err - err.mean()
+    seasonal = np.abs(values[period:] - values[:-period])
+    seasonal = seasonal[np.isfinite(seasonal)]
+    scale = float(seasonal.mean()) if len(seasonal) else 0.0
+    total = float(np.nansum(centred ** 2))
     return {
         "me": float(err.mean()), "rmse": float(math.sqrt(np.mean(err ** 2))), "mae": float(np.mean(np.abs(err))),
         "mpe": float(np.mean(100 * err / a)), "mape": float(np.mean(np.abs(100 * err / a))),
-        "mase": float(np.mean(np.abs(err)) / scale) if scale and np.isfinite(scale) and scale > 0 else None,
-        "acf1": acf1,
+        "mase": float(np.mean(np.abs(err)) / scale) if scale > 0 else None,
+        "acf1": float(np.nansum(centred[1:] * centred[:-1]) / total) if total > 0 else None,
     }

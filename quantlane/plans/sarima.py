@@ -1,8 +1,8 @@
-"""Seasonal model jobs on monthly exports: fit, forecast, residual checks, training accuracy
-and a rolling-origin back-test against the naive forecast.
+"""Seasonal model jobs on monthly exports: fit, forecast, residual checks, training accuracy, a
+rolling-origin back-test and scores on the 2018 holdout, both beside the naive forecast.
 
-Training rows are the loaded months before 2018. Each series is one ``applyInPandas`` group
-holding only its own months.
+Training rows are the loaded months before 2018; missing months stay unknown. Each series is one
+``applyInPandas`` group holding only its own months.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from quantlane.operators import forecast as S
 from quantlane.operators.diagnostics import forecast_accuracy
-from quantlane.plans.exports import training_months
+from quantlane.plans.exports import monthly_exports, training_months
+from quantlane.session import work_dir
 
 PERIOD = 12
 
@@ -39,7 +40,11 @@ def _ljung_box(x: np.ndarray, lag: int, dof: int) -> tuple[float | None, float |
 
 
 def _months(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_months(spark, data_dir).select("series_id", "month", F.ln("exports").alias("y"), "exports")
+    return training_months(spark, data_dir).select("series_id", "month", "t", F.ln("exports").alias("y"), "exports")
+
+
+def _fit(months: pd.DataFrame, start: tuple[float, float] | None = None) -> dict:
+    return S.fit_sarima(months["y"].to_numpy(), months["t"].to_numpy(), PERIOD, start)
 
 
 FIT_SCHEMA = (
@@ -50,8 +55,7 @@ FIT_SCHEMA = (
 
 def sarima_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("month")
-        fit = S.fit_sarima(pdf["y"].to_numpy(), PERIOD)
+        fit = _fit(pdf.sort_values("month"))
         row = {"series_id": pdf["series_id"].iloc[0], "status": fit["status"]}
         if fit["status"] == "ok":
             row.update(
@@ -69,13 +73,12 @@ def sarima_forecast(spark: SparkSession, data_dir: str, h: int = 12) -> DataFram
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("month")
-        y = pdf["y"].to_numpy()
-        fit = S.fit_sarima(y, PERIOD)
+        fit = _fit(pdf)
         if fit["status"] != "ok":
             return pd.DataFrame(columns=["series_id", "h", "month", "mean", "lower", "upper"])
         last = pd.Timestamp(pdf["month"].iloc[-1])
         rows = []
-        for step, mean, lo, hi in S.forecast(y, fit, h, PERIOD):
+        for step, mean, lo, hi in S.forecast(fit, h):
             rows.append((pdf["series_id"].iloc[0], step, (last + pd.DateOffset(months=step)).date(), mean, lo, hi))
         return pd.DataFrame(rows, columns=["series_id", "h", "month", "mean", "lower", "upper"])
 
@@ -90,12 +93,12 @@ def sarima_residual_check(spark: SparkSession, data_dir: str, lag: int = 24) ->
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("month").reset_index(drop=True)
         y = pdf["y"].to_numpy()
-        fit = S.fit_sarima(y, PERIOD)
+        fit = _fit(pdf)
         cols = ["series_id", "month", "fitted", "residual", "lb_stat", "lb_p_value", "invertible", "max_inverse_root"]
         if fit["status"] != "ok":
             return pd.DataFrame(columns=cols)
         e = fit["resid"]
-        q, p = _ljung_box(e, lag, lag - 2)
+        q, p = _ljung_box(fit["white"], lag, lag - 2)
         roots = S.inverse_roots(fit["ma1"], fit["sma1"], PERIOD)
         mod = max(math.hypot(r, i) for _, r, i in roots)
         return pd.DataFrame(
@@ -124,47 +127,46 @@ def training_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("month")
         y = pdf["y"].to_numpy()
-        fit = S.fit_sarima(y, PERIOD)
+        fit = _fit(pdf)
         keys = ["me", "rmse", "mae", "mpe", "mape", "mase", "acf1"]
         if fit["status"] != "ok":
             return pd.DataFrame([{"series_id": pdf["series_id"].iloc[0], **{k: None for k in keys}}])
         actual = pdf["exports"].to_numpy()[1:]
         fitted = np.exp(y[1:] - fit["resid"])
-        m = S.accuracy_measures(actual, fitted, PERIOD)
+        m = S.accuracy_measures(actual, fitted, pdf["t"].to_numpy()[1:], PERIOD)
         return pd.DataFrame([{"series_id": pdf["series_id"].iloc[0], **m}])
 
     schema = "series_id string, me double, rmse double, mae double, mpe double, mape double, mase double, acf1 double"
     return _months(spark, data_dir).groupBy("series_id").applyInPandas(run, schema)
 
 
-def backtest_forecasts(spark: SparkSession, data_dir: str, n_targets: int = 60) -> DataFrame:
-    """For each of the last ``n_targets`` training months, the model refitted on all earlier
-    months (an expanding window) and the naive forecast, one step ahead."""
+def backtest_forecasts(spark: SparkSession, data_dir: str, n_targets: int = 60, tasks: int = 12) -> DataFrame:
+    """For each of the last ``n_targets`` training months, the forecast of the model refitted on all
+    earlier months (an expanding window) and the naive forecast, from the month present before it. The
+    refits of a series are dealt to ``tasks`` groups, each with a copy of its months."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("month").reset_index(drop=True)
-        y = pdf["y"].to_numpy()
         rows = []
         start = None
-        first = max(len(y) - n_targets, 2 * PERIOD + 3)
-        for t in range(first, len(y)):
-            fit = S.fit_sarima(y[:t], PERIOD, start=start)
-            naive = float(np.exp(y[t - 1]))
+        for i in range(max(len(pdf) - n_targets, 2 * PERIOD) + int(pdf["task"][0]), len(pdf), tasks):
+            fit = _fit(pdf[:i], start)
+            mean = lo = hi = None
             if fit["status"] == "ok":
-                start = (fit["drift"], fit["ma1"], fit["sma1"])
-                _, mean, lo, hi = S.forecast(y[:t], fit, 1, PERIOD)[0]
-            else:
-                mean = lo = hi = None
-            rows.append((pdf["series_id"].iloc[0], pdf["month"].iloc[t], float(pdf["exports"].iloc[t]), mean, lo, hi, naive))
+                start = (fit["ma1"], fit["sma1"])
+                _, mean, lo, hi = S.forecast(fit, int(pdf["t"][i] - pdf["t"][i - 1]))[-1]
+            rows.append((pdf["series_id"][i], pdf["month"][i], pdf["exports"][i], mean, lo, hi, pdf["exports"][i - 1]))
         return pd.DataFrame(rows, columns=["series_id", "month", "actual", "sarima", "lower", "upper", "naive"])
 
     schema = "series_id string, month date, actual double, sarima double, lower double, upper double, naive double"
-    return _months(spark, data_dir).groupBy("series_id").applyInPandas(run, schema)
+    copies = _months(spark, data_dir).withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    return copies.groupBy("series_id", "task").applyInPandas(run, schema)
 
 
 def export_forecast_backtest(spark: SparkSession, data_dir: str, n_targets: int = 60) -> DataFrame:
-    """Per series and model ('sarima', 'naive'): matched targets, SSE, SST, RMSE, R-squared."""
-    fc = backtest_forecasts(spark, data_dir, n_targets)
+    """Per series and model ('sarima', 'naive'): matched targets, SSE, SST, RMSE, R-squared. Both
+    models are scored on the months for which the seasonal model has a forecast."""
+    fc = backtest_forecasts(spark, data_dir, n_targets).filter(F.col("sarima").isNotNull())
     long = fc.select(
         "series_id", "actual",
         F.explode(F.array(
@@ -173,3 +175,64 @@ def export_forecast_backtest(spark: SparkSession, data_dir: str, n_targets: int
         )).alias("m"),
     ).select("series_id", "actual", "m.model", "m.forecast")
     return forecast_accuracy(long, ["series_id", "model"])
+
+
+FORECAST_SCHEMA = (
+    "series_id string, plan string, method string, month date, actual double, forecast double, lower double, upper double"
+)
+
+
+def _seasonal_ahead(known: pd.DataFrame, steps: int) -> list[tuple]:
+    fit = _fit(known)
+    return [f[1:] for f in S.forecast(fit, steps)] if "known" in fit else [(None, None, None)] * steps
+
+
+def _naive_ahead(known: pd.DataFrame, steps: int) -> list[tuple]:
+    """The last known value, with bounds from the changes between the months present."""
+    if known.empty:
+        return [(None, None, None)] * steps
+    last = known["exports"].iloc[-1]
+    half = S.Z95 * np.sqrt(np.arange(1, steps + 1) * (known["exports"].diff() ** 2).mean())
+    return [(last, last - d, last + d) for d in half]
+
+
+def holdout_forecasts(months: DataFrame, year: int = 2018, rolling_since: int = 2013) -> DataFrame:
+    """Forecasts of each month present in ``year``, by plan and method, with 95% bounds.
+
+    Plan 'year' forecasts every month from those before the year, plan 'rolling' each month from all
+    earlier ones since January of ``rolling_since``. A method that cannot forecast gives nulls.
+    """
+    first, since = pd.Timestamp(year, 1, 1), pd.Timestamp(rolling_since, 1, 1)
+    methods = {"seasonal": _seasonal_ahead, "naive": _naive_ahead}
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.assign(date=pd.to_datetime(pdf["month"])).sort_values("date")
+        targets = pdf[(pdf["date"] >= first) & (pdf["date"] < first + pd.DateOffset(years=1))]
+        rows = []
+
+        def add(plan: str, known: pd.DataFrame, wanted: pd.DataFrame) -> None:
+            last = known["t"].iloc[-1] if len(known) else wanted["t"].iloc[0] - 1
+            for method, ahead in methods.items():
+                found = ahead(known, int(wanted["t"].iloc[-1] - last))
+                for row in wanted.itertuples():
+                    rows.append((row.series_id, plan, method, row.month, row.exports, *found[row.t - last - 1]))
+
+        if len(targets):
+            add("year", pdf[pdf["date"] < first], targets)
+        for i in range(len(targets)):
+            target = targets[i:i + 1]
+            add("rolling", pdf[(pdf["date"] >= since) & (pdf["date"] < target["date"].iloc[0])], target)
+        return pd.DataFrame(rows, columns=[c.split(" ")[0] for c in FORECAST_SCHEMA.split(", ")])
+
+    return months.withColumn("y", F.ln("exports")).groupBy("series_id").applyInPandas(run, FORECAST_SCHEMA)
+
+
+def seasonal_holdout_scores(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Accuracy of the seasonal model and the naive forecast on 2018, a year ahead and month by month.
+
+    The monthly forecasts with their bounds are written below ``folder`` (by default a new folder
+    below the session's checkpoint folder). A key that lacks a forecast has no errors.
+    """
+    path = f"{folder or work_dir(spark, 'seasonal-holdout')}/forecasts"
+    holdout_forecasts(monthly_exports(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return forecast_accuracy(spark.read.parquet(path), ["series_id", "plan", "method"], whole=True)

@@ -1,9 +1,12 @@
+import datetime
 import math
 
 import numpy as np
 import pytest
 
 from quantlane.operators import forecast as S
+from quantlane.operators.diagnostics import forecast_accuracy
+from quantlane.plans.sarima import holdout_forecasts
 
 
 def _planted(rng, n=504, drift=0.006, theta=-0.4, stheta=0.3, sigma=0.07):
@@ -27,23 +30,83 @@ def test_one_step_bounds_cover_about_95_percent():
     hits = total = 0
     for _ in range(6):
         y = _planted(rng, n=300)
+        start = None
         for t in range(260, 300):
-            fit = S.fit_sarima(y[:t])
-            _, _, lo, hi = S.forecast(y[:t], fit, 1)[0]
+            fit = S.fit_sarima(y[:t], start=start)
+            start = fit["ma1"], fit["sma1"]
+            _, _, lo, hi = S.forecast(fit, 1)[0]
             hits += lo <= math.exp(y[t]) <= hi
             total += 1
     assert 0.88 <= hits / total <= 0.995
 
 
+def test_missing_months_leave_estimates_and_forecasts_close():
+    y = _planted(np.random.default_rng(2), n=300)
+    t = np.delete(np.arange(len(y)), [40, 41, 100, 177, 290])
+    whole, gaps = S.fit_sarima(y), S.fit_sarima(y[t], t)
+    for name in ["drift", "ma1", "sma1", "sigma2"]:
+        assert gaps[name] == pytest.approx(whole[name], abs=0.05)
+    for a, b in zip(S.forecast(whole), S.forecast(gaps)):
+        assert b == pytest.approx(a, rel=0.05)
+
+
+def test_likelihood_and_forecast_match_the_normal_density():
+    """The known months' joint normal density, written out from the errors' weights."""
+    rng = np.random.default_rng(3)
+    t = np.delete(np.arange(40), [5, 20, 21])
+    z = _planted(rng, n=40)[t]
+    a, b, h = -0.5, 0.4, 3
+    weights = np.zeros((40 + h, 40 + h + 13))  # levels as sums of errors
+    for i in range(1, 40 + h):
+        weights[i] = weights[i - 1]
+        for lag, w in [(0, 1.0), (1, a), (12, b), (13, a * b)]:
+            weights[i, i + 13 - lag] += w
+    cov = weights @ weights.T
+    rows = t[1:]
+    known = S.KnownMonths(z, t, 12)
+    got = known.likelihood(a, b)
+    off = z[1:] - z[0] - got["drift"] * rows
+    s = got["sigma2"] * cov[np.ix_(rows, rows)]
+    density = -0.5 * (off @ np.linalg.solve(s, off) + np.linalg.slogdet(2 * math.pi * s)[1])
+    assert got["loglik"] == pytest.approx(density)
+    ahead = np.arange(40, 40 + h)
+    weight = np.linalg.solve(cov[np.ix_(rows, rows)], cov[np.ix_(rows, ahead)])
+    expected = z[0] + got["drift"] * ahead + off @ weight
+    spread = np.sqrt(got["sigma2"] * np.diagonal(cov[np.ix_(ahead, ahead)] - cov[np.ix_(ahead, rows)] @ weight))
+    found = np.log([f[1:] for f in S.forecast(got | {"known": known}, h)])
+    assert found[:, 0] == pytest.approx(expected)
+    assert found[:, 2] - found[:, 0] == pytest.approx(S.Z95 * spread)
+
+
 def test_short_and_constant_series_report_status():
     assert S.fit_sarima(np.log(np.arange(1, 10.0)))["status"] != "ok"
     flat = S.fit_sarima(np.zeros(60))
     assert flat["status"] == "zero variance"
 
 
-def test_inverse_roots_and_psi_weights():
+def test_inverse_roots():
     roots = S.inverse_roots(-0.4, 0.3)
     assert len(roots) == 13
     assert max(math.hypot(r, i) for _, r, i in roots) == pytest.approx(0.3 ** (1 / 12))
-    psi = S.psi_weights(-0.4, 0.3, 14)
-    assert psi[0] == 1.0 and psi[1] == pytest.approx(0.6) and psi[12] == pytest.approx(0.9)
+
+
+def test_holdout_scores_use_only_earlier_months(spark):
+    """A series that grows by a tenth a month, one too short, and one with a month of zero exports."""
+    month = [datetime.date(y, m, 1) for y in range(2013, 2019) for m in range(1, 13)]
+    rows = [("growing", d, i + 1, 100 * 1.1 ** i) for i, d in enumerate(month) if i not in (30, 65)]
+    rows += [("short", d, i + 1, 5.0) for i, d in enumerate(month[-14:])]
+    rows += [("zero", d, i + 1, 10.0 * (i != 40)) for i, d in enumerate(month)]
+    months = spark.createDataFrame(rows, "series_id string, month date, t int, exports double")
+    forecasts = holdout_forecasts(months).cache()
+    found = {(r.series_id, r.plan, r.method, r.month.month): r for r in forecasts.collect()}
+    assert len(found) == (11 + 12 + 12) * 4
+    for (series, plan, method, m), r in found.items():
+        if method == "seasonal":
+            assert r.forecast == (pytest.approx(r.actual) if series == "growing" else None)
+        elif series == "growing":
+            back = m if plan == "year" else 2 if m == 7 else 1
+            assert r.forecast == pytest.approx(r.actual / 1.1 ** back)
+    scores = forecast_accuracy(forecasts, ["series_id", "plan", "method"], whole=True).collect()
+    assert len(scores) == 12
+    assert all((r.sse is None) == (r.method == "seasonal" and r.series_id != "growing") for r in scores)
+    assert {r.n for r in scores if r.series_id == "growing"} == {11}
