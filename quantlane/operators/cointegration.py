@@ -33,6 +33,17 @@ DF_TREND_TABLE = [
     [3.96, 3.66, 3.41, 3.12, 1.25, 0.94, 0.66, 0.33],
 ]
 
+# Critical values of the cointegration rank tests with a restricted constant (Osterwald-Lenum 1992),
+# by test and significance level in percent, for 1 to 5 remaining variables.
+RANK_CRITICAL_VALUES = {
+    ("eigen", 10): [7.52, 13.75, 19.77, 25.56, 31.66],
+    ("eigen", 5): [9.24, 15.67, 22.00, 28.14, 34.40],
+    ("eigen", 1): [12.97, 20.20, 26.81, 33.24, 39.79],
+    ("trace", 10): [7.52, 17.85, 32.00, 49.65, 71.86],
+    ("trace", 5): [9.24, 19.96, 34.91, 53.12, 76.07],
+    ("trace", 1): [12.97, 24.60, 41.07, 60.16, 84.45],
+}
+
 
 # -- Spark side --------------------------------------------------------------------------------
 

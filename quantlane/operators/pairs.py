@@ -8,6 +8,10 @@ are charged: a strategy's return is ``position * (r1 - hedge * r2)``.
 
 from __future__ import annotations
 
+from datetime import date
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -218,3 +222,59 @@ def first_on_or_after(p: DataFrame, cutoffs: DataFrame, cutoff_col: str = "trade
         F.col("_hit")[DATE].alias("first_date"),
         F.col("_hit")["_prev"].alias("prev_date"),
     )
+
+
+def _spread_reversion(p1: np.ndarray, p2: np.ndarray, min_n: int) -> tuple[int, float | None, float | None]:
+    """Days with both prices, the slope of p1 on p2, and the t value of the residuals' pull to zero."""
+    both = ~(np.isnan(p1) | np.isnan(p2))
+    x, y = p2[both], p1[both]
+    n = len(x)
+    if n < min_n or x.min() == x.max() or y.min() == y.max():
+        return n, None, None
+    x, y = x - x.mean(), y - y.mean()
+    slope = float(x @ y / (x @ x))
+    e = y - slope * x
+    before, change = e[:-1], np.diff(e)
+    total = before @ before
+    if total == 0:
+        return n, slope, None
+    rho = before @ change / total
+    rest = change - rho * before
+    error = np.sqrt(rest @ rest / (n - 2) / total)
+    return n, slope, float(rho / error) if error > 0 else None
+
+
+def screen_pairs(prices: DataFrame, start: str, end: str, min_n: int = 30, block: int = 200) -> DataFrame:
+    """Every two symbols with the strength of their price spread's return to its mean, from ``start`` up to
+    ``end``: ``symbol_1, symbol_2, n, slope, stat``.
+
+    ``prices`` has ``symbol``, ``date`` and ``price``. A symbol's prices of the period travel as one short
+    list. Symbols are dealt to blocks of about ``block``, and each task compares two blocks, so no
+    task grows with the number of symbols and no row is made for a pair and day.
+    """
+    used = F.col("date").between(F.lit(start).cast("date"), F.date_sub(F.lit(end).cast("date"), 1)) & F.col("price").isNotNull()
+    day = F.date_diff("date", F.lit(start).cast("date"))
+    lists = prices.filter(F.col("symbol").isNotNull()).groupBy("symbol").agg(
+        F.collect_list(F.when(used, day)).alias("days"), F.collect_list(F.when(used, F.col("price"))).alias("prices")
+    )
+    blocks = lists.count() // block + 1
+    own = F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int")
+    dealt = lists.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    dealt = dealt.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("other")
+    length = (date.fromisoformat(end) - date.fromisoformat(start)).days
+
+    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("symbol", ignore_index=True)
+        table = np.full((len(pdf), length), np.nan)
+        for row, days, values in zip(table, pdf["days"], pdf["prices"]):
+            row[np.asarray(days, dtype=int)] = values
+        names, groups = pdf["symbol"].tolist(), pdf["own"].tolist()
+        within = pdf["low"][0] == pdf["high"][0]
+        rows = [
+            (names[i], names[j], *_spread_reversion(table[i], table[j], min_n))
+            for i in range(len(names)) for j in range(i + 1, len(names)) if within or groups[i] != groups[j]
+        ]
+        return pd.DataFrame(rows, columns=["symbol_1", "symbol_2", "n", "slope", "stat"])
+
+    schema = "symbol_1 string, symbol_2 string, n bigint, slope double, stat double"
+    return dealt.groupBy("low", "high").applyInPandas(compare, schema)

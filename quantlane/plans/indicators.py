@@ -114,6 +114,35 @@ def johansen_rank_tests(spark: SparkSession, data_dir: str, lags: int = 2) -> Da
     return system.groupBy("system_id").applyInPandas(run, schema)
 
 
+def decide_ranks(statistics: DataFrame) -> DataFrame:
+    """Per system, test and significance level: the smallest rank whose statistic does not exceed its
+    critical value, or the number of variables when all do."""
+    variables = len(V)
+    cases = F.explode(F.array(*[
+        F.struct(F.lit(test).alias("test"), F.lit(level).alias("level"), F.array(*map(F.lit, reversed(values))).alias("critical"))
+        for (test, level), values in C.RANK_CRITICAL_VALUES.items()
+    ]))
+    rows = statistics.select("*", cases.alias("case")).select("*", "case.*")
+    statistic = F.when(F.col("test") == "eigen", F.col("max_eigen_stat")).otherwise(F.col("trace_stat"))
+    kept = F.min(F.when(statistic <= F.get("critical", "rank"), F.col("rank")))
+    return rows.groupBy("system_id", "test", "level").agg(F.coalesce(kept, F.lit(variables)).alias("found"), F.count(statistic).alias("n"))
+
+
+def cointegration_rank(spark: SparkSession, data_dir: str, min_months: int = 30) -> DataFrame:
+    """How many cointegrating relations each system has, by two tests at three significance levels.
+
+    Null for a system with fewer than ``min_months`` aligned months or with a constant variable."""
+    months = _system(spark, data_dir).groupBy("system_id").agg(
+        F.count(F.lit(1)).alias("months"), *[(F.min(v) < F.max(v)).alias(f"{v}_moves") for v in V]
+    )
+    testable = months.filter(F.col("months") >= min_months).filter(" AND ".join(f"{v}_moves" for v in V)).select("system_id")
+    found = decide_ranks(johansen_rank_tests(spark, data_dir).join(testable, "system_id", "left_semi")).filter("n > 0")
+    cases = F.explode(F.array(*[F.struct(F.lit(t).alias("test"), F.lit(p).alias("level")) for t, p in C.RANK_CRITICAL_VALUES]))
+    systems = read_table(spark, data_dir, "indicator_values", ["system_id"]).distinct()
+    every = systems.select("system_id", cases.alias("case")).select("system_id", "case.*")
+    return every.join(found, ["system_id", "test", "level"], "left").select("system_id", "test", "level", F.col("found").alias("rank"))
+
+
 def _vecm_rows(system: DataFrame, lags: int, rank: int, fitted: bool) -> DataFrame:
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("month_end").reset_index(drop=True)

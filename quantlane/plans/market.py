@@ -47,6 +47,11 @@ def market_cross_section(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def news_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How assets move around good and bad news: mean return from ten bars before to ten after."""
+    return M.event_returns(read_table(spark, data_dir, "market_bars"), read_table(spark, data_dir, "news_items"))
+
+
 def clean_news(news: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid distinct news rows with their day key, and the quarantined rows with a reason."""
     valid, quarantine = M.validate_news(news)

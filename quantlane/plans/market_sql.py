@@ -97,3 +97,17 @@ SELECT assetCode, (row_number() OVER (ORDER BY floor(epoch(first_seen) / 86400),
        first_seen
 FROM f
 """
+
+NEWS_EVENT_STUDY_SQL = f"""
+WITH b AS (SELECT *, row_number() OVER (PARTITION BY assetCode ORDER BY time) AS i FROM (SELECT DISTINCT * FROM market_bars)),
+f AS ({MARKET_NEWS_FEATURES_SQL}),
+e AS (
+  SELECT f.assetCode, b.i, CASE WHEN sentimentPositive - sentimentNegative > 1e-9 THEN 1
+                                WHEN sentimentNegative - sentimentPositive > 1e-9 THEN -1 ELSE 0 END AS tone
+  FROM f JOIN b ON b.assetCode = f.assetCode AND b.time = f.time
+  WHERE sentimentPositive IS NOT NULL AND sentimentNegative IS NOT NULL
+)
+SELECT e.tone :: INTEGER AS tone, (b.i - e.i) :: INTEGER AS "offset", count(*) AS n, avg(b.returnsClosePrevMktres1) AS mean_return
+FROM e JOIN b ON b.assetCode = e.assetCode AND b.i BETWEEN e.i - 10 AND e.i + 10
+WHERE b.returnsClosePrevMktres1 IS NOT NULL GROUP BY 1, 2
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quantlane.operators import pairs as P
 from quantlane.operators.performance import equity_curve, performance_measures
+from quantlane.operators.ranking import global_rank
 from quantlane.operators.series import bands, first_per_key, forward_fill, returns, rolling_corr, rolling_ols
 from quantlane.sources.tables import read_table
 
@@ -117,6 +118,15 @@ def rolling_bands(spark: SparkSession, data_dir: str, n: int = 14, k: float = 1.
     return out.select("symbol", "date", "mean", "sd", "upper", "lower", "zscore")
 
 
+def pair_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two symbols, ranked by how strongly their price spread of 2014 returns to its mean."""
+    bars, _ = _inputs(spark, data_dir)
+    prices = filled_bars(bars).select("symbol", "date", F.col("adjusted_filled").alias("price"))
+    found = P.screen_pairs(prices, "2014-01-01", "2015-01-01")
+    ranked = global_rank(found, [F.col("stat").isNull(), "stat", "symbol_1", "symbol_2"], out="position")
+    return ranked.withColumn("position", F.when(F.col("stat").isNotNull(), F.col("position")))
+
+
 def pair_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return aligned(*_inputs(spark, data_dir))
 

@@ -160,6 +160,8 @@ def backtest_forecasts(spark: SparkSession, data_dir: str, n_targets: int = 60,
 
     schema = "series_id string, month date, actual double, sarima double, lower double, upper double, naive double"
     copies = _months(spark, data_dir).withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    # A given number of partitions keeps Spark from merging these small but slow groups into one task.
+    copies = copies.repartition(spark.sparkContext.defaultParallelism, "series_id", "task")
     return copies.groupBy("series_id", "task").applyInPandas(run, schema)
 
 

@@ -77,3 +77,20 @@ def test_var_criteria_pick_true_order():
     rows = C.var_criteria(x, 6)
     best_sc = min(rows, key=lambda r: r[3])[0]
     assert best_sc == 2
+
+
+def test_rank_is_the_first_one_that_is_not_rejected(spark):
+    statistics = {1: [50.0, 27.0, 3.0, 2.0, 1.0], 2: [9e9] * 5, 3: [1.0] * 5}
+    rows = [(s, r, v, sum(values[r:])) for s, values in statistics.items() for r, v in enumerate(values)]
+    table = spark.createDataFrame(rows, "system_id bigint, rank int, max_eigen_stat double, trace_stat double")
+    found = {(r.system_id, r.test, r.level): r.found for r in jobs.decide_ranks(table).collect()}
+    assert [found[1, "eigen", level] for level in (10, 5, 1)] == [2, 1, 1]
+    assert [found[1, "trace", level] for level in (10, 5, 1)] == [1, 1, 0]
+    assert {v for (s, *_), v in found.items() if s == 2} == {5} and {v for (s, *_), v in found.items() if s == 3} == {0}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_every_system_has_a_rank_row_for_each_test_and_level(spark, data_root, folder):
+    rows = jobs.cointegration_rank(spark, f"{data_root}/{folder}").collect()
+    systems = {r.system_id for r in spark.read.parquet(f"{data_root}/{folder}/indicator_values.parquet").collect()}
+    assert len(rows) == 6 * len(systems) == len({r[:3] for r in rows})

@@ -7,6 +7,7 @@ from oracle import assert_frames_match
 CASES = [
     ("market_news_features", jobs.market_news_features, sql.MARKET_NEWS_FEATURES_SQL, ["time", "assetCode"]),
     ("market_cross_section", jobs.market_cross_section, sql.MARKET_CROSS_SECTION_SQL, ["time"]),
+    ("news_event_study", jobs.news_event_study, sql.NEWS_EVENT_STUDY_SQL, ["tone", "offset"]),
     ("market_bars_upsert", jobs.market_bars_upsert, sql.MARKET_BARS_UPSERT_SQL, ["time", "assetCode"]),
     ("prediction_template_fill", jobs.prediction_template_fill, sql.PREDICTION_TEMPLATE_FILL_SQL, ["time", "assetCode"]),
     ("news_session_assignment", jobs.news_session_assignment, sql.NEWS_SESSION_ASSIGNMENT_SQL, ["sourceId", "time", "assetName", "session"]),
