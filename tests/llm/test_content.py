@@ -1,7 +1,9 @@
 """Languages, benchmark passages, page text, licences and the pipeline on made-up rows."""
 
 import random
+from pathlib import Path
 
+import pyspark
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -76,6 +78,29 @@ def test_files_inherit_the_nearest_licence(spark):
     }
 
 
+def test_licence_files_headers_and_tags_are_recognised(spark):
+    folder = Path(pyspark.__file__).parent / "licenses"
+    whole = {"bootstrap": "MIT", "jquery": "MIT", "cloudpickle": "BSD-3-Clause", "CC0": "CC0-1.0", "json-formatter": "Apache-2.0"}
+    files = [(f"{name}/LICENSE", (folder / f"LICENSE-{name}.txt").read_text()) for name in whole]
+    files += [(f"{name}/code.py", "x = 1") for name in whole]
+    # Made-up files with the usual headers and names.
+    header = (
+        "#!/bin/sh\n# Copyright (C) 2020 A. Author\n#\n# This program is free software; you can redistribute it and/or modify\n"
+        "# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation; either version 2 "
+        "of the License, or\n# (at your option) any later version.\necho hello\n"
+    )
+    single = {
+        header: "GPL-2.0", "// SPDX-License-Identifier: MIT\nint x;": "MIT", "/* SPDX-License-Identifier: MIT OR Apache-2.0 */": "MIT OR Apache-2.0",
+        "MIT License": "MIT", "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": "GPL-3.0", "Mozilla Public License Version 2.0": "MPL-2.0",
+        "Zope Public License 2.1": None, "A driving license is needed": None,
+    }
+    files += [(f"single/{i}.c", text) for i, text in enumerate(single)]
+    found = {r.path: r.licence for r in file_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    for name, licence in whole.items():
+        assert (found[f"{name}/LICENSE"], found[f"{name}/code.py"]) == (licence, licence)
+    assert [found[f"single/{i}.c"] for i in range(len(single))] == list(single.values())
+
+
 def test_stages_keep_the_columns_of_documents(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
