@@ -8,6 +8,7 @@ session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quantlane.llm import decontaminate, exact_dedup, jobs, language, simhash
 from quantlane.llm.frames import read_corpus
@@ -15,8 +16,14 @@ from quantlane.session import work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are in no language: those without a letter, null ones included."""
-    marked = language.identify(docs.withColumnsRenamed(_aside(docs)), language.train(docs))
+    """Drop texts that are in no language: those without a letter, null ones included.
+
+    Without labelled texts to learn from, every text with a letter is kept.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    marked = language.identify(docs.withColumnsRenamed(_aside(docs)), model)
     kept = marked.filter(marked.lang_pred != language.UNKNOWN)
     back = {v: k for k, v in _aside(docs).items()}
     return kept.drop("lang_pred", "score", "bits_per_byte").withColumnsRenamed(back).select(*docs.columns)

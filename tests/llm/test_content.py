@@ -107,3 +107,10 @@ def test_stages_keep_the_columns_of_documents(spark, odd_dir):
         kept = stage(spark, docs, odd_dir)
         assert kept.columns == docs.columns
         assert 0 < kept.count() <= docs.count()
+
+
+def test_documents_without_language_labels_are_kept(spark, texts):
+    docs = texts.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {5, 2, 9, 4, 8, 6, None}
