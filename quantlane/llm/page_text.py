@@ -147,6 +147,23 @@ def _measure(page: Page) -> None:
             e.parent.total += e.density
 
 
+def _around_sections(page: Page, way: list[Element], needed: float) -> Element:
+    """The highest element on the way up that divides its text into sections, or else the first on the way.
+
+    A section beside one on the way has the same tag, parts of its own and more text than links. Other
+    elements than ``section`` must be dense too, as they may hold anything.
+    """
+    above = {e.parent.order: e for e in way if e.parent}
+    best = way[0]
+    for e in page.elements:
+        beside = above.get(e.parent.order) if e.parent else None
+        if beside is None or e is beside or e.tag != beside.tag or e.tag in INLINE or not e.total or 2 * e.link_chars > e.chars:
+            continue
+        if (e.tag == "section" or e.density >= needed) and e.parent.order < best.order:
+            best = e.parent
+    return best
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page: its blocks in page order, with an empty line between them.
 
@@ -159,8 +176,11 @@ def main_text(html: str | None) -> str:
     way = [best]
     while way[-1].parent:
         way.append(way[-1].parent)
-    best = next((e for e in reversed(way) if e.tag in ("article", "main")), best)
     needed = min((e.density for e in way if e.density), default=0.0)
+    article = next((e for e in reversed(way) if e.tag in ("article", "main")), None)
+    best = article or _around_sections(page, way, needed)
+    divided = article is None and best is not way[0]
+    has_blocks = {e.parent.order for e in page.elements if e.parent and e.tag not in INLINE}
 
     chosen = [False] * len(page.elements)
     reached = [False] * len(page.elements)
@@ -168,9 +188,11 @@ def main_text(html: str | None) -> str:
         up = e.parent.order if e.parent else e.order
         dense = e.density >= needed and e.tag not in INLINE
         reached[e.order] = dense and (e.parent is None or reached[up])
-        # Beside the best element, a dense one without parts of its own is main text as well.
-        alone = reached[e.order] and e.total == 0 and e.chars > 0
-        chosen[e.order] = e is best or alone or (e.parent is not None and chosen[up])
+        # Beside the best element, a dense block without blocks of its own is main text as well.
+        alone = reached[e.order] and e.order not in has_blocks and e.chars > 0
+        # Beside sections, a list of links isn't.
+        links = divided and e.parent is best and e.tag not in INLINE and 2 * e.link_chars > e.chars
+        chosen[e.order] = e is best or alone or (e.parent is not None and chosen[up] and not links)
 
     blocks: dict[int, list[str]] = {}
     for element, data, block in page.runs:

@@ -66,6 +66,20 @@ def test_main_text_leaves_out_the_rest_of_the_page(spark):
     assert [(r.text, r.n_chars) for r in rows] == [("", 0), ("", 0), ("é <", 3)]
 
 
+def test_main_text_keeps_all_sections_of_a_page_without_article():
+    long, short = "Words of a real paragraph and more. " * 6, "A shorter part with <b>bold</b> and <code>code</code> words."
+    for tag in ("section", "div"):
+        parts = [f"<{tag}><h2>Part {i}</h2>" + f"<p>{long}<em>Stressed</em> end.</p>" * n + f"</{tag}>" for i, n in enumerate((2, 5, 3))]
+        page = f"<body><div><h1>Title</h1>{''.join(parts)}<ul><li><a href=a>Elsewhere</a></ul></div></body>"
+        found = main_text(page)
+        assert found.count("Stressed end.") == 10 and "Title" in found and "Part 0" in found and "Part 2" in found
+        assert "Elsewhere" not in found
+    sparse = f"<body><section>{f'<p>{long}</p>' * 5}</section><section><h2>Last</h2><p>{short}</p></section></body>"
+    assert main_text(sparse).endswith("Last\n\nA shorter part with bold and code words.")
+    beside = f"<body><div>{f'<p>{long}</p>' * 4}</div><p>{long * 3}<b>Bold</b> end.</p></body>"
+    assert main_text(beside).endswith("Bold end.")
+
+
 def test_files_inherit_the_nearest_licence(spark):
     files = [
         ("LICENSE", "Released under the MIT License."), ("a/b/COPYING", "x\nLicensed under the Apache License, Version 2.0."),
