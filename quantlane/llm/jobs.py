@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quantlane.llm import decontaminate, exact_dedup, language, line_dedup, packing, page_text, simhash, token_files
 from quantlane.llm.frames import lower_ascii, read_corpus
 from quantlane.llm.repeated_passages import drop_repeated_passages
+from quantlane.llm.search import ranked_search
 from quantlane.session import cut_lineage, work_dir
 
 
@@ -88,3 +89,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir).select("doc_id", "text")
     cleaned = drop_repeated_passages(docs, width=400)
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, by shared terms and their rarity."""
+    return ranked_search(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"), k=20)
