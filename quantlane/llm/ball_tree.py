@@ -63,13 +63,15 @@ class BallTree:
         self.children.append(())
         self.rows.append(rows)
         if len(rows) > LEAF_SIZE:
-            # Halves around two vectors that are far apart.
+            # Two balls around vectors that are far apart.
             one = self._dense(rows[away.argmax()])
             from_one = distances(one)
             other = self._dense(rows[from_one.argmax()])
-            order = np.argsort(from_one - distances(other), kind="stable")
-            half = len(rows) // 2
-            self.children[node] = (self._grow(rows[order[:half]]), self._grow(rows[order[half:]]))
+            nearer = from_one - distances(other)
+            order = np.argsort(nearer, kind="stable")
+            # Each goes to the nearer one, but an eighth at least to either, so the tree stays low.
+            cut = np.clip((nearer < 0).sum(), len(rows) // 8, len(rows) - len(rows) // 8)
+            self.children[node] = (self._grow(rows[order[:cut]]), self._grow(rows[order[cut:]]))
         return node
 
     def _dense(self, row: int) -> np.ndarray:
