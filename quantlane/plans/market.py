@@ -10,16 +10,16 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quantlane.functions.columns import day_key
+from quantlane.functions.columns import day_key, utc_date
 from quantlane.operators import market as M
-from quantlane.sources.files import write_partitioned
-from quantlane.sources.tables import column_names, read_table
+from quantlane.session import cut_lineage, work_dir
+from quantlane.sources.stored import merge_days, read_stored, replace_days
+from quantlane.sources.tables import SCHEMAS, column_names, read_table
 
 MARKET_COLUMNS = column_names("market_bars")
-NEWS_COLUMNS = column_names("news_items")
 FEATURE_COLUMNS = MARKET_COLUMNS + M.SENTIMENT_COLUMNS + ["dayofweek", "month", "open_above_close", "asset_index"]
 
 
@@ -27,14 +27,13 @@ def features(market: DataFrame, news: DataFrame) -> DataFrame:
     return M.bar_features(market, news).select(*FEATURE_COLUMNS)
 
 
-def market_news_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features(read_table(spark, data_dir, "market_bars"), read_table(spark, data_dir, "news_items"))
-
-
-def write_features(df: DataFrame, path: str) -> None:
-    """Store the feature table partitioned by trading day (only written days are replaced)."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("time") / 86400).cast("int"))
-    write_partitioned(df.withColumn("day", day), path, ["day"])
+def market_news_features(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """One training row for each bar, also stored by trading day as ``features`` below ``folder``. A run
+    into the same folder replaces the days it computes."""
+    found = cut_lineage(features(read_table(spark, data_dir, "market_bars"), read_table(spark, data_dir, "news_items")))
+    base = folder or work_dir(spark, "market-features")
+    replace_days(found.withColumn("day", utc_date("time")), f"{base}/features")
+    return found
 
 
 def market_cross_section(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,40 +51,37 @@ def news_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.event_returns(read_table(spark, data_dir, "market_bars"), read_table(spark, data_dir, "news_items"))
 
 
-def clean_news(news: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid distinct news rows with their day key, and the quarantined rows with a reason."""
-    valid, quarantine = M.validate_news(news)
-    return valid.dropDuplicates().withColumn("day_key", day_key("time")), quarantine
-
-
-def news_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid, _ = clean_news(read_table(spark, data_dir, "news_items"))
-    return valid.select(*NEWS_COLUMNS, "day_key")
+def news_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge a delivery of news into the tables below ``folder``, and return the clean one.
 
+    ``news`` holds every distinct valid row with its day key, ``quarantine`` the others with the reason.
+    """
+    base, columns = folder or work_dir(spark, "news"), SCHEMAS["news_items"]
 
-def news_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, quarantine = clean_news(read_table(spark, data_dir, "news_items"))
-    return quarantine
+    def place(rows: DataFrame) -> DataFrame:
+        named = rows.withColumns({"reason": M.news_fault(), "day_key": day_key("time")})
+        return named.withColumn("table", F.when(F.col("reason").isNull(), "news").otherwise("quarantine"))
 
+    tables = {"quarantine": f"{columns}, reason string", "news": f"{columns}, day_key timestamp"}
+    merge_days(read_table(spark, data_dir, "news_items"), base, tables, place)
+    return read_stored(spark, f"{base}/news", tables["news"])
 
-def write_news(valid: DataFrame, path: str) -> None:
-    """Store clean news partitioned by day; rewriting the same input replaces the same days."""
-    write_partitioned(valid.withColumn("day", F.to_date(F.date_format(F.col("day_key"), "yyyy-MM-dd"))), path, ["day"])
 
+def market_bars_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge a delivery of bars into the tables below ``folder``, and return the bar table.
 
-def market_bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merged bar table of all deliveries: each clean key once; conflicting keys absent."""
-    bars = read_table(spark, data_dir, "market_bars")
-    ok = bars.filter(F.col("time").isNotNull() & F.col("assetCode").isNotNull() & (F.col("assetCode") != ""))
-    table, _ = M.resolve_keys(ok, ["time", "assetCode"])
-    return table.select(*MARKET_COLUMNS)
+    ``bars`` holds each asset-day once. An asset-day whose rows differ goes to ``conflicts`` with all of
+    them, and stays there. ``rejected`` has the rows without a time or an asset code.
+    """
+    base, columns = folder or work_dir(spark, "bars"), SCHEMAS["market_bars"]
 
+    def place(rows: DataFrame) -> DataFrame:
+        versions = F.count(F.lit(1)).over(Window.partitionBy("time", "assetCode"))
+        unkeyed = F.col("time").isNull() | F.coalesce(F.col("assetCode") == "", F.lit(True))
+        return rows.withColumn("table", F.when(unkeyed, "rejected").when(versions > 1, "conflicts").otherwise("bars"))
 
-def market_bar_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars = read_table(spark, data_dir, "market_bars")
-    ok = bars.filter(F.col("time").isNotNull() & F.col("assetCode").isNotNull() & (F.col("assetCode") != ""))
-    _, conflicts = M.resolve_keys(ok, ["time", "assetCode"])
-    return conflicts
+    merge_days(read_table(spark, data_dir, "market_bars"), base, dict.fromkeys(["rejected", "conflicts", "bars"], columns), place)
+    return read_stored(spark, f"{base}/bars", columns)
 
 
 def prediction_template_fill(spark: SparkSession, data_dir: str) -> DataFrame:

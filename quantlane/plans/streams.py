@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quantlane.operators.market import code_dictionary
 from quantlane.plans import models as MD
 from quantlane.session import work_dir
+from quantlane.sources.stored import path_exists
 from quantlane.sources.tables import read_table
 from quantlane.streaming import feeds as S
 
@@ -26,7 +27,7 @@ def feed_glob(data_dir: str, table: str) -> str:
 
 def streaming_daily_sentiment(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     base = folder or work_dir(spark, "daily-sentiment")
-    S.stream_daily_sentiment(spark, feed_glob(data_dir, "news_items"), f"{base}/table", f"{base}/checkpoint")
+    S.stream_daily_sentiment(spark, feed_glob(data_dir, "news_items"), f"{base}/table", f"{base}/checkpoint", ended=True)
     return S.read_daily_sentiment(spark, f"{base}/table")
 
 
@@ -40,13 +41,13 @@ def asset_code_dictionary(spark: SparkSession, data_dir: str, folder: str | None
 def _prepare_scoring(spark: SparkSession, data_dir: str, folder: str) -> None:
     """Store the news model, and number the assets of its training days as the dictionary's first
     batch, unless an earlier run did."""
-    if not S.path_exists(spark, f"{folder}/dictionary/_SUCCESS"):
+    if not path_exists(spark, f"{folder}/dictionary/_SUCCESS"):
         bars = read_table(spark, data_dir, "market_bars").filter(F.col("time") < F.lit(MD.HOLDOUT_START).cast("timestamp"))
         first_seen = bars.groupBy("assetCode").agg(F.min("time").alias("first_seen"))
         code_dictionary(bars).join(first_seen, "assetCode").select(
             "assetCode", F.col("asset_index").alias("code_index"), "first_seen", F.lit(0).alias("batch")
         ).write.mode("overwrite").partitionBy("batch").parquet(f"{folder}/dictionary")
-    if not S.path_exists(spark, f"{folder}/model/scale/_SUCCESS"):
+    if not path_exists(spark, f"{folder}/model/scale/_SUCCESS"):
         MD.news_return_model(spark, data_dir, f"{folder}/model")
 
 
@@ -58,10 +59,9 @@ def daily_confidence_scoring(spark: SparkSession, data_dir: str, folder: str | N
     def score(features: DataFrame) -> DataFrame:
         return MD.news_predictions(MD.news_frame(features, labelled=False), *model)
 
-    S.stream_scoring(
-        spark, feed_glob(data_dir, "prediction_template"), read_table(spark, data_dir, "market_bars"),
-        read_table(spark, data_dir, "news_items"), f"{base}/dictionary", score, f"{base}/predictions", f"{base}/checkpoint",
-    )
+    # Earlier days belong to the training of the model.
+    paths = {t: feed_glob(data_dir, t) for t in S.SCORING_FEEDS}
+    S.stream_scoring(spark, paths, MD.HOLDOUT_START, f"{base}/dictionary", score, f"{base}/predictions", f"{base}/checkpoint")
     return S.read_predictions(spark, f"{base}/predictions")
 
 

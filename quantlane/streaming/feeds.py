@@ -9,14 +9,16 @@ replayed micro-batch harmless.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantlane.functions.columns import SECONDS_PER_DAY, day_key
+from quantlane.functions.columns import SECONDS_PER_DAY, day_key, epoch_day, utc_date
 from quantlane.operators.market import SENTIMENT_COLUMNS, bar_features
 from quantlane.operators.ranking import global_rank
-from quantlane.sources.tables import schema_of
+from quantlane.sources.stored import days_of, path_exists, read_days, read_stored, replace_days, stored_days
+from quantlane.sources.tables import SCHEMAS, schema_of
 
 
 def read_feed(spark: SparkSession, path: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -27,13 +29,6 @@ def read_feed(spark: SparkSession, path: str, table: str, files_per_trigger: int
     return reader.parquet(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
 def run_available(query_builder: Callable[[], object]) -> None:
     """Start a query that processes everything available now, and wait for it."""
     q = query_builder()
@@ -62,44 +57,65 @@ def day_sentiment(rows: DataFrame) -> DataFrame:
 
 
 def stream_daily_sentiment(
-    spark: SparkSession, news_path: str, target: str, checkpoint: str, files_per_trigger: int | None = None,
+    spark: SparkSession, news_path: str, target: str, checkpoint: str,
+    files_per_trigger: int | None = None, ended: bool = False,
 ) -> None:
     """Run the daily sentiment stream over what is available, into the table ``target``.
 
-    Arrived rows are kept beside the checkpoint. Each batch recomputes the days it touches and adds
-    them under its own number; readers take each day from its last batch. So news that is late by
-    any time reopens its day, and a batch that is run again after a stop changes nothing.
+    A day is written once it is complete: when news of a later day has arrived, or at the end of the
+    run if the feed has ``ended``. News that comes later still, by any time, reopens its day, which is
+    then written anew. (A watermark would close days too, but drop such news.)
+
+    Arrived rows are kept beside the checkpoint, and so is, for each batch, how far the feed has come and
+    which days wait to be complete. Days go to the table under a number that grows with the batches;
+    readers take each day from its highest one. So a batch that is run again after a stop changes nothing.
     """
     news = read_feed(spark, news_path, "news_items", files_per_trigger)
-    arrived = f"{checkpoint}/arrived"
+    arrived, waiting = f"{checkpoint}/arrived", f"{checkpoint}/waiting"
 
-    def put(rows: DataFrame, path: str, batch_id: int) -> None:
-        writer = rows.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
+    def put(rows: DataFrame, path: str, number: int) -> None:
+        writer = rows.withColumn("_batch", F.lit(number)).write.mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(path)
 
+    def state(batch_id: int) -> tuple[int | None, set[int]]:
+        """Newest second of the feed after a batch, and the days that wait: one for each calendar day at most."""
+        path = f"{waiting}/_batch={batch_id}"
+        rows = spark.read.parquet(path).collect() if path_exists(spark, path) else []
+        return max((r.newest for r in rows), default=None), {r.day for r in rows if r.day is not None}
+
+    def publish(days: set[int], number: int) -> None:
+        if days:
+            # The span reaches the files, whose rows are sorted; the set picks the days in it.
+            span = [F.timestamp_seconds(F.lit(d * SECONDS_PER_DAY)) for d in (min(days), max(days) + 1)]
+            rows = spark.read.parquet(arrived).drop("_batch").filter((F.col("time") >= span[0]) & (F.col("time") < span[1]))
+            put(day_sentiment(rows.filter(epoch_day("time").isin(days))), target, number)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        # Sorted, so that row groups outside the days asked for are skipped.
         put(batch.repartitionByRange("time").sortWithinPartitions("time"), arrived, batch_id)
-        days = batch.select(day_key("time").alias("_day")).distinct()
-        first, last = days.agg(F.min("_day"), F.max("_day")).first()
-        rows = spark.read.parquet(arrived).drop("_batch").filter(
-            (F.col("time") >= F.lit(first) - F.expr("INTERVAL 22 HOURS")) & (F.col("time") < F.lit(last) + F.expr("INTERVAL 2 HOURS"))
-        )
-        # One row for each calendar day in the batch.
-        touched = rows.withColumn("_day", day_key("time")).join(F.broadcast(days), "_day", "left_semi").drop("_day")
-        put(day_sentiment(touched), target, batch_id)
+        touched = batch.filter("time IS NOT NULL").groupBy(epoch_day("time").alias("day")).agg(F.max(F.unix_seconds("time")).alias("newest")).collect()
+        before, open_days = state(batch_id - 1)
+        newest = max([r.newest for r in touched] + [before or 0])
+        open_days |= {r.day for r in touched}
+        complete = {d for d in open_days if newest >= (d + 1) * SECONDS_PER_DAY}
+        publish(complete, 2 * batch_id)
+        left = [(newest, d) for d in open_days - complete] or [(newest, None)]
+        put(spark.createDataFrame(left, "newest bigint, day bigint"), waiting, batch_id)
 
     run_available(
         lambda: news.writeStream.foreachBatch(write)
         .option("checkpointLocation", f"{checkpoint}/state").trigger(availableNow=True).start()
     )
+    if ended and path_exists(spark, waiting):
+        last = spark.read.parquet(waiting).agg(F.max("_batch")).first()[0]
+        publish(state(last)[1], 2 * last + 1)
 
 
 def read_daily_sentiment(spark: SparkSession, target: str) -> DataFrame:
-    """The latest state of every day."""
-    rows = spark.read.parquet(target)
+    """The latest state of every day that was complete."""
+    schema = "day_key timestamp, assetName string, n_items bigint, " + ", ".join(f"{c} double" for c in SENTIMENT_COLUMNS)
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(f"{schema}, _batch int").parquet(target)
     latest = rows.groupBy("day_key").agg(F.max("_batch").alias("_batch"))
     return rows.join(latest, ["day_key", "_batch"]).select("day_key", "assetName", "n_items", *SENTIMENT_COLUMNS)
 
@@ -145,68 +161,69 @@ def read_dictionary(spark: SparkSession, dictionary: str) -> DataFrame:
 
 # -- daily scoring -----------------------------------------------------------------------------
 
-def score_template_batch(
+SCORING_FEEDS = ["prediction_template", "market_bars", "news_items"]
+
+
+def score_days(
     template: DataFrame,
     market: DataFrame,
     news: DataFrame,
     dictionary: DataFrame,
     score: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Score one batch of template days: features of those days' bars (with the dictionary's
-    asset numbers), the model's prediction, and a null confidence for assets without a bar."""
-    req = template.select("time", "assetCode").distinct()
-    days = req.select("time").distinct()
-    # The span of days, as literals on time, reaches the Parquet scans of bars and news.
-    first, last = days.agg(F.min("time"), F.max("time")).first()
-    market = market.filter(F.col("time").between(F.lit(first), F.lit(last)))
-    day = F.expr("INTERVAL 1 DAY")
-    news = news.filter(F.col("time").between(F.lit(first) - day, F.lit(last) + day))
-    bars = market.join(F.broadcast(days), "time", "left_semi")
-    day_news = news.withColumn("_dk", F.timestamp_seconds(F.floor(F.unix_seconds("time") / SECONDS_PER_DAY) * SECONDS_PER_DAY + 22 * 3600))
-    day_news = day_news.join(F.broadcast(days.withColumnRenamed("time", "_dk")), "_dk", "left_semi").drop("_dk")
-    feats = bar_features(bars, day_news, dictionary.select("assetCode", F.col("code_index").alias("asset_index")))
-    scored = score(feats).select("time", "assetCode", F.col("prediction").alias("confidenceValue"))
-    return req.join(scored, ["time", "assetCode"], "left")
-
-
-def write_predictions(df: DataFrame, path: str) -> None:
-    """One file set per day; writing a day again replaces only that day."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("time") / SECONDS_PER_DAY).cast("int"))
-    (
-        df.withColumn("day", day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day").parquet(path)
-    )
+    """A confidence for each requested asset-day: the model's prediction from the day's bar and news,
+    with the dictionary's asset numbers, or null for an asset without a bar."""
+    requested = template.select("time", "assetCode").distinct()
+    found = bar_features(market, news, dictionary.select("assetCode", F.col("code_index").alias("asset_index")))
+    scored = score(found).select("time", "assetCode", F.col("prediction").alias("confidenceValue"))
+    return requested.join(scored, ["time", "assetCode"], "left")
 
 
 def stream_scoring(
     spark: SparkSession,
-    template_path: str,
-    market: DataFrame,
-    news: DataFrame,
+    paths: dict[str, str],
+    since: str,
     dictionary_path: str,
     score: Callable[[DataFrame], DataFrame],
     predictions: str,
     checkpoint: str,
+    files_per_trigger: int | None = None,
 ) -> None:
-    """Score template days as they arrive. New codes join the append-only dictionary before
-    their day is scored; each batch's days are written (replacing only those days)."""
-    template = read_feed(spark, template_path, "prediction_template")
+    """Score template days as the feeds of templates, bars and news arrive, from ``since`` (UTC) on.
+
+    ``paths`` has the folder or glob of each of ``SCORING_FEEDS``. What arrives is kept by day, beside the
+    checkpoint. A batch may bring rows of any days and feeds: the days that it touches are scored, or
+    scored again, as soon as their template is in, from these days' rows alone. So a late bar or story
+    corrects its day, and the predictions end up the same however the feeds are cut into batches.
+
+    New codes join the append-only dictionary before their day is scored. Predictions are stored by
+    day, and a day scored again replaces only itself.
+    """
+    feeds = []
+    for table in SCORING_FEEDS:
+        rows = read_feed(spark, paths[table], table, files_per_trigger).filter(F.col("time") >= F.lit(f"{since} UTC").cast("timestamp"))
+        feeds.append(rows.select(F.lit(table).alias("feed"), F.struct("*").alias(table)))
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), feeds)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        codes = batch.select("time", "assetCode").unionByName(
-            market.join(F.broadcast(batch.select("time").distinct()), "time", "left_semi").select("time", "assetCode")
-        )
+        arrived = {t: batch.filter(F.col("feed") == t).select(f"{t}.*").withColumn("day", utc_date("time")) for t in SCORING_FEEDS}
+        for table, rows in arrived.items():
+            replace_days(rows.withColumn("_batch", F.lit(batch_id)), f"{checkpoint}/{table}", within=["_batch"])
+        codes = arrived["market_bars"].select("time", "assetCode").unionByName(arrived["prediction_template"].select("time", "assetCode"))
         extend_dictionary(codes, dictionary_path, batch_id + 1)
-        if batch.isEmpty():
-            return
-        dictionary = read_dictionary(spark, dictionary_path)
-        write_predictions(score_template_batch(batch, market, news, dictionary, score), predictions)
+        days = days_of(reduce(DataFrame.unionByName, [rows.select("day") for rows in arrived.values()]))
+        # Days without a template yet are scored when it comes.
+        days = stored_days(spark, f"{checkpoint}/prediction_template", days)
+        if days:
+            held = [read_days(spark, f"{checkpoint}/{t}", days, SCHEMAS[t]).drop("day", "_batch") for t in SCORING_FEEDS]
+            scored = score_days(*held, read_dictionary(spark, dictionary_path), score)
+            replace_days(scored.withColumn("day", utc_date("time")), predictions)
 
     run_available(
-        lambda: template.writeStream.foreachBatch(handle)
+        lambda: together.writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{checkpoint}/scoring").trigger(availableNow=True).start()
     )
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("time", "assetCode", "confidenceValue")
+    return read_stored(spark, path, "time timestamp, assetCode string, confidenceValue double")

@@ -30,17 +30,17 @@ def test_news_ingest_matches_sql(spark, data_root, folder):
     assert_frames_match(got, query, d, ["time", "sourceId", "assetName", "headline", "relevance", "sentimentNegative"])
 
 
-def test_news_ingest_write_is_idempotent(spark, data_root, tmp_path):
-    from quantlane.sources.tables import read_table
-
-    d = f"{data_root}/sf0.01"
-    valid, quarantine = jobs.clean_news(read_table(spark, d, "news_items"))
-    path = str(tmp_path / "news")
-    jobs.write_news(valid, path)
-    first = spark.read.parquet(path).count()
-    jobs.write_news(valid, path)
-    assert spark.read.parquet(path).count() == first == valid.count()
-    assert quarantine.filter("reason IS NULL").count() == 0
+def test_news_delivered_again_adds_nothing(spark, data_root, tmp_path):
+    news = spark.read.parquet(f"{data_root}/odd/news_items.parquet")
+    few = news.filter("time < '2010-04-01' OR time IS NULL OR relevance IS NULL OR trim(assetName) = ''")
+    few.write.parquet(str(tmp_path / "news_items.parquet"))
+    d, folder = str(tmp_path), str(tmp_path / "news")
+    once = jobs.news_ingest(spark, d, folder).count()
+    faults = spark.read.parquet(f"{folder}/quarantine")
+    held_back = faults.count()
+    assert held_back and faults.filter("reason IS NULL").isEmpty()
+    assert jobs.news_ingest(spark, d, folder).count() == once
+    assert spark.read.parquet(f"{folder}/quarantine").count() == held_back
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quantlane.operators.market import daily_sentiment
+from quantlane.sources.stored import read_days
 from quantlane.sources.tables import SCHEMAS
 from quantlane.streaming import feeds as S
 
@@ -42,9 +43,13 @@ def test_stream_equals_batch_across_a_restart(spark, tmp_path):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(feed / f"day={i}"))
     glob = str(feed / "day=*")
     S.stream_daily_sentiment(spark, glob, target, ckpt, files_per_trigger=1)
+    # The third day isn't over yet.
+    assert {r.day_key.day for r in S.read_daily_sentiment(spark, target).collect()} == {2, 3}
     for i, rows in enumerate(days[3:], start=3):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(feed / f"day={i}"))
     S.stream_daily_sentiment(spark, glob, target, ckpt, files_per_trigger=1)
+    assert max(r.day_key.day for r in S.read_daily_sentiment(spark, target).collect() if r.day_key.month == 3) == 5
+    S.stream_daily_sentiment(spark, glob, target, ckpt, ended=True)
     got = {(r.day_key, r.assetName): r for r in S.read_daily_sentiment(spark, target).collect()}
     every = spark.createDataFrame([r for rows in days for r in rows], schema)
     want = daily_sentiment(every).collect()
@@ -57,6 +62,45 @@ def test_stream_equals_batch_across_a_restart(spark, tmp_path):
     assert sorted(r["count"] for r in counts) == sorted(r.n_items for r in got.values())
 
 
+def _bar(day, code, close):
+    # Made-up prices for the test.
+    return (dt.datetime(2020, 3, day, 22), code, code[:1], 1.0, close, 2.0, *[None] * 9, 1.0)
+
+
+def test_three_feeds_give_the_batch_result_across_a_stop(spark, tmp_path):
+    late = _bar(3, "A.N", 33.0)
+    bars = {d: [_bar(d, c, d + 0.5) for c in ("A.N", "B.N") if (d, c) != (3, "A.N")] for d in range(2, 8)}
+    bars[5] += [late, _bar(5, "NEW.N", 7.0), _bar(5, "NEW.N", 7.0)]
+    bars[7].append((dt.datetime(2020, 2, 3, 22), *late[1:]))  # before the days to be scored
+    news = {d: [_news_row(dt.datetime(2020, 3, d, 9), "A", 1.0, 0.2, d / 10, 10, f"a{d}")] for d in range(2, 8)}
+    news[6].append(_news_row(dt.datetime(2020, 3, 4, 23), "B", 1.0, 0.2, 0.9, 10, "late"))
+    template = {d: [(dt.datetime(2020, 3, d, 22), c, 0.0) for c in ("A.N", "B.N", "GONE.N")] for d in range(2, 8)}
+    template[7] += template.pop(6)  # the template of a day comes after its bars
+    feeds = dict(zip(S.SCORING_FEEDS, [template, bars, news]))
+    paths = {t: str(tmp_path / t / "day=*") for t in feeds}
+
+    def score(rows):
+        return rows.withColumn("prediction", F.col("close") + F.coalesce("sentimentPositive", F.lit(0)) + 100 * F.col("asset_index"))
+
+    def deliver(days):
+        for table, by_day in feeds.items():
+            for d in days & by_day.keys():
+                spark.createDataFrame(by_day[d], SCHEMAS[table]).coalesce(1).write.parquet(str(tmp_path / table / f"day={d}"))
+        S.stream_scoring(spark, paths, "2020-03-01 00:00:00", f"{tmp_path}/codes", score, f"{tmp_path}/out", f"{tmp_path}/state", 1)
+
+    deliver({2, 3, 4})
+    early = {(r.time.day, r.assetCode): r.confidenceValue for r in S.read_predictions(spark, f"{tmp_path}/out").collect()}
+    assert len(early) == 9 and early[3, "A.N"] is None
+    deliver({5, 6, 7})
+    tables = [spark.createDataFrame([r for rows in feeds[t].values() for r in rows], SCHEMAS[t]) for t in S.SCORING_FEEDS]
+    want = S.score_days(*tables, S.read_dictionary(spark, f"{tmp_path}/codes"), score).collect()
+    got = S.read_predictions(spark, f"{tmp_path}/out").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str) and len(got) == 18
+    assert sum(r.confidenceValue is None for r in got) == 6
+    one_day = read_days(spark, f"{tmp_path}/state/market_bars", {dt.date(2020, 3, 3)}, SCHEMAS["market_bars"])
+    assert one_day.count() == 2 and all("day=2020-03-03" in f for f in one_day.inputFiles())
+
+
 def test_dictionary_never_renumbers(spark, tmp_path):
     dictionary = str(tmp_path / "dict")
     t0 = dt.datetime(2020, 1, 1, 22)
