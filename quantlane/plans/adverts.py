@@ -15,6 +15,7 @@ from quantlane.operators.bins import assign_bins, fit_bins
 from quantlane.operators.linkage import canonical_ids, similar_pairs
 from quantlane.operators.ranking import global_rank
 from quantlane.operators.sampling import random_split, stratified_folds, stratified_sample
+from quantlane.session import cut_lineage, work_dir
 from quantlane.sources.files import write_dense_csv
 from quantlane.sources.tables import read_table
 
@@ -73,21 +74,18 @@ def company_match_pairs(spark: SparkSession, data_dir: str, threshold: float = 0
     return similar_pairs(names, threshold=threshold)
 
 
-def company_name_map(spark: SparkSession, data_dir: str, threshold: float = 0.92) -> DataFrame:
-    """The name-to-id map: number, cleaned name and resolved company id."""
-    names = company_names(_adverts(spark, data_dir)).cache()
-    pairs = similar_pairs(names, threshold=threshold)
-    return canonical_ids(names, pairs).select("id", "name", "company_id")
+def resolve_companies(cleaned: DataFrame, threshold: float = 0.92) -> DataFrame:
+    """The name-to-id map: number, cleaned name and company id."""
+    names = company_names(cleaned).cache()
+    return canonical_ids(names, similar_pairs(names, threshold=threshold)).select("id", "name", F.col("company_id").cast("bigint"))
 
 
-def company_resolution(spark: SparkSession, data_dir: str, threshold: float = 0.92) -> DataFrame:
-    cleaned = _adverts(spark, data_dir)
-    names = company_names(cleaned).cache()
-    mapping = canonical_ids(names, similar_pairs(names, threshold=threshold))
-    m = mapping.select(F.col("name").alias("company_clean"), F.col("company_id").cast("bigint"))
-    return cleaned.select("Id", "company_clean").join(m, on="company_clean", how="left").select(
-        "Id", "company_clean", "company_id"
-    )
+def company_resolution(spark: SparkSession, data_dir: str, threshold: float = 0.92, folder: str | None = None) -> DataFrame:
+    """Every advert with its company. The map is written as ``companies`` below ``folder``, which must be new."""
+    cleaned, path = _adverts(spark, data_dir), f"{folder or work_dir(spark, 'adverts')}/companies"
+    resolve_companies(cleaned, threshold).write.parquet(path)
+    ids = spark.read.parquet(path).select(F.col("name").alias("company_clean"), "company_id")
+    return cleaned.select("Id", "company_clean").join(ids, on="company_clean", how="left").select("Id", "company_clean", "company_id")
 
 
 def salary_bands(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
@@ -144,14 +142,14 @@ def dense_rows(triples: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
-def dense_matrix_extract(spark: SparkSession, data_dir: str, n_rows: int = 100) -> DataFrame:
-    """The first ``n_rows`` adverts by Id as a dense table of every design-matrix feature."""
+def dense_matrix_extract(spark: SparkSession, data_dir: str, n_rows: int = 100, folder: str | None = None) -> DataFrame:
+    """The first ``n_rows`` adverts by Id as a dense table of every design-matrix feature.
+
+    It is also written as a headed CSV with a column for each feature, as ``matrix`` below ``folder``,
+    which must be new.
+    """
     cleaned = _adverts(spark, data_dir)
-    triples = design_triples(cleaned)
     ids = cleaned.select("Id").orderBy("Id").limit(n_rows)
-    return dense_rows(triples, ids)
-
-
-def write_dense_matrix(spark: SparkSession, data_dir: str, path: str, n_rows: int = 100) -> None:
-    """Write the dense extract as a headed CSV with one column per feature."""
-    write_dense_csv(dense_matrix_extract(spark, data_dir, n_rows), path, "Id", "feature", "value")
+    dense = cut_lineage(dense_rows(design_triples(cleaned), ids))
+    write_dense_csv(dense, f"{folder or work_dir(spark, 'adverts')}/matrix", "Id", "feature", "value")
+    return dense

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quantlane.operators import diagnostics as D
 from quantlane.operators.regular import MonthlyLoad, load_monthly
 from quantlane.operators.series import ordered
+from quantlane.session import work_dir
 from quantlane.sources.tables import read_table
 
 KEY = "series_id"
@@ -51,16 +52,13 @@ def consecutive_log_changes(series: DataFrame) -> DataFrame:
 
 # -- registered jobs -------------------------------------------------------------------------
 
-def export_series_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_exports(spark, data_dir).select(KEY, "month", "t", "exports")
-
-
-def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_exports(spark, data_dir).quarantine
-
-
-def export_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_exports(spark, data_dir).gaps
+def export_series_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Dated regular series. Below ``folder``, which must be new, ``quarantine`` gets the rows that can't
+    be used, with the reason, and ``gaps`` each month that a series lacks."""
+    base, loaded = folder or work_dir(spark, "exports"), load_exports(spark, data_dir)
+    loaded.quarantine.write.parquet(f"{base}/quarantine")
+    loaded.gaps.write.parquet(f"{base}/gaps")
+    return loaded.series.select(KEY, "month", "t", "exports")
 
 
 def autocorrelations(spark: SparkSession, data_dir: str, max_lag: int = 36) -> DataFrame:

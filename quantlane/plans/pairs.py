@@ -15,6 +15,7 @@ from quantlane.operators import pairs as P
 from quantlane.operators.performance import equity_curve, performance_measures
 from quantlane.operators.ranking import global_rank
 from quantlane.operators.series import bands, first_per_key, forward_fill, returns, rolling_corr, rolling_ols
+from quantlane.session import work_dir
 from quantlane.sources.tables import read_table
 
 PRICE_COLUMNS = ["open", "high", "low", "close", "volume", "adjusted"]
@@ -102,8 +103,11 @@ def strategy_returns(bars: DataFrame, pairs: DataFrame) -> DataFrame:
 
 # -- registered jobs -------------------------------------------------------------------------
 
-def bars_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def bars_gap_fill(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Adjusted prices without gaps. The bars that lack any price are written as ``missing_prices`` below
+    ``folder``, which must be new."""
     bars, _ = _inputs(spark, data_dir)
+    missing_price_rows(bars).write.parquet(f"{folder or work_dir(spark, 'bars')}/missing_prices")
     return filled_bars(bars)
 
 

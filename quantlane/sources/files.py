@@ -92,4 +92,4 @@ def write_dense_csv(dense: DataFrame, path: str, row_col: str, feature_col: str,
         "_r",
     )
     out = header.unionByName(body).orderBy("_k", "_r").select("line")
-    out.coalesce(1).write.mode("overwrite").text(path)
+    out.coalesce(1).write.text(path)
