@@ -280,3 +280,22 @@ def vecm(levels: np.ndarray, lags: int = 2, rank: int = 1):
         "start": lags + 1, "T": T, "loglik": float(loglik), "aic": float(-2 * loglik + 2 * n_par),
         "eig": np.clip(vals[order], 0, 1)[:k],
     }
+
+
+def next_level(levels: np.ndarray) -> float | None:
+    """The first variable one row after ``levels``, by an error-correction model with two lagged
+    differences and one relation; None where the model isn't unique."""
+    d = np.diff(levels, axis=0)
+    short = np.column_stack([np.ones(len(d) - 1), d[1:], d[:-1]])  # what is known when each next row comes
+    target, before = d[2:], levels[2:-1]
+    known = np.column_stack([short[:-1, 1:], before])
+    moves = known - known.mean(axis=0)
+    size = np.linalg.norm(moves, axis=0)
+    if not (size > 1e-10 * np.linalg.norm(known, axis=0)).all() or np.linalg.matrix_rank(moves / size) < len(size):
+        return None
+    # The relation whose remainder goes best with that of the changes: the first canonical variate.
+    q, r = np.linalg.qr(_residualize(before, short[:-1]))
+    changes, _ = np.linalg.qr(_residualize(target, short[:-1]))
+    relation = np.linalg.solve(r, np.linalg.svd(q.T @ changes)[0][:, 0])
+    fit, *_ = np.linalg.lstsq(np.column_stack([short[:-1], before @ relation]), target[:, 0], rcond=None)
+    return float(levels[-1, 0] + np.append(short[-1], levels[-1] @ relation) @ fit)

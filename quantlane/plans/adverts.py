@@ -93,6 +93,21 @@ def salary_bands(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFr
     return banded(_adverts(spark, data_dir), n_bins).select("Id", "SalaryNormalized", "band", "band_level")
 
 
+def salary_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salary quartiles for every category, place and contract kind, and for every grouping that leaves
+    some of them out (null there). Equal salaries are counted before the groupings multiply the rows."""
+    adverts = read_table(spark, data_dir, "job_adverts", ["Category", "LocationNormalized", "ContractTime", "SalaryNormalized"])
+    kinds = [
+        F.col("Category").alias("category"), F.col("LocationNormalized").alias("location"),
+        F.coalesce("ContractTime", F.lit("Missing")).alias("contract_time"),
+    ]
+    counted = adverts.groupBy(*kinds, "SalaryNormalized").agg(F.count(F.lit(1)).alias("adverts"))
+    quartiles = F.percentile("SalaryNormalized", [0.25, 0.5, 0.75], F.col("adverts")).alias("q")
+    found = counted.cube("category", "location", "contract_time").agg(F.sum("adverts").alias("n"), quartiles)
+    names = ["salary_low", "salary_median", "salary_high"]
+    return found.select("category", "location", "contract_time", "n", *[F.get("q", F.lit(i)).alias(c) for i, c in enumerate(names)])
+
+
 def advert_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     _, vocab, _ = fit_vocabulary(documents(_adverts(spark, data_dir)))
     return vocab.select("term", "term_count", "doc_count")

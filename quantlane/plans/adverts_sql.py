@@ -59,3 +59,11 @@ WITH r AS (
 )
 SELECT Id, CASE WHEN rk <= floor(0.6 * n + 1e-9) THEN 'train' ELSE 'test' END AS set FROM r
 """
+
+SALARY_BENCHMARK_SQL = """
+SELECT Category AS category, LocationNormalized AS location, kind AS contract_time, count(*) AS n,
+       quantile_cont(SalaryNormalized, 0.25) AS salary_low, quantile_cont(SalaryNormalized, 0.5) AS salary_median,
+       quantile_cont(SalaryNormalized, 0.75) AS salary_high
+FROM (SELECT *, coalesce(ContractTime, 'Missing') AS kind FROM job_adverts)
+GROUP BY CUBE (Category, LocationNormalized, kind)
+"""

@@ -190,3 +190,17 @@ SELECT series_id, n :: BIGINT AS n, sse, sst, sqrt(sse / n) AS rmse,
        CASE WHEN sst <> 0 THEN 1 - sse / sst END AS r_squared
 FROM ag
 """
+
+EXPORT_SEASONAL_ADJUSTMENT_SQL = f"""
+WITH m AS ({EXPORT_SERIES_LOAD_SQL}),
+t AS (
+  SELECT m.series_id, m.month, any_value(m.exports) AS exports,
+         CASE WHEN count(*) = 13 THEN sum(CASE WHEN abs(n.t - m.t) = 6 THEN n.exports / 2 ELSE n.exports END) / 12 END AS trend
+  FROM m JOIN m AS n ON n.series_id = m.series_id AND n.t BETWEEN m.t - 6 AND m.t + 6 GROUP BY m.series_id, m.month
+),
+f AS (SELECT series_id, month(month) AS place, avg(exports / nullif(trend, 0)) AS factor FROM t GROUP BY ALL),
+g AS (SELECT series_id, CASE WHEN count(factor) = 12 THEN avg(factor) END AS level FROM f GROUP BY series_id)
+SELECT series_id, month, exports, trend, factor / nullif(level, 0) AS seasonal,
+       exports / nullif(factor / nullif(level, 0), 0) AS adjusted
+FROM t JOIN f USING (series_id) JOIN g USING (series_id) WHERE place = month(month)
+"""

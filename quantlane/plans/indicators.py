@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quantlane.operators import cointegration as C
 from quantlane.operators.series import log_difference
+from quantlane.session import cut_lineage, work_dir
 from quantlane.sources.tables import read_table
 
 V = C.VARIABLES
@@ -43,7 +44,12 @@ def differenced_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adf_trend_test(spark: SparkSession, data_dir: str, lags: int = 12) -> DataFrame:
-    long = C.long_variables(_system(spark, data_dir))
+    return trend_tests(_system(spark, data_dir), lags)
+
+
+def trend_tests(system: DataFrame, lags: int = 12) -> DataFrame:
+    """Unit-root test with a trend for every variable of every aligned system."""
+    long = C.long_variables(system)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("month_end")
@@ -58,7 +64,12 @@ def adf_trend_test(spark: SparkSession, data_dir: str, lags: int = 12) -> DataFr
 
 
 def var_lag_selection(spark: SparkSession, data_dir: str, max_lag: int = 12) -> DataFrame:
-    diffs = C.monthly_differences(_system(spark, data_dir))
+    return lag_criteria(_system(spark, data_dir), max_lag)
+
+
+def lag_criteria(system: DataFrame, max_lag: int = 12) -> DataFrame:
+    """Information criteria of each lag for every aligned system, with the best of each marked."""
+    diffs = C.monthly_differences(system)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("month_end")
@@ -79,9 +90,12 @@ def var_lag_selection(spark: SparkSession, data_dir: str, max_lag: int = 12) ->
 
 
 def johansen_rank_tests(spark: SparkSession, data_dir: str, lags: int = 2) -> DataFrame:
+    return rank_tests(_system(spark, data_dir), lags)
+
+
+def rank_tests(system: DataFrame, lags: int = 2) -> DataFrame:
     """Per system and rank r = 0..4: eigenvalue, max-eigenvalue and trace statistics, the r-th
     eigenvector (first entry 1; the last entry is the restricted constant) and its loadings."""
-    system = _system(spark, data_dir)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("month_end")
@@ -207,24 +221,55 @@ def vecm_fitted_values(spark: SparkSession, data_dir: str, lags: int = 2, rank:
 
 
 def cointegration_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per system: months aligned, unit-root p-values per variable, the lag each
-    criterion picks, Johansen trace statistics by rank, and the fitted cointegrating vector."""
-    system = _system(spark, data_dir).cache()
+    """One row per system: months aligned, unit-root p-values per variable, the lag each criterion
+    picks, Johansen trace statistics by rank, and the error-correction model: its cointegrating vector,
+    its loadings, and the exchange rate's actual and fitted level in every month.
+
+    The table is read and aligned once, for all of them.
+    """
+    system = cut_lineage(_system(spark, data_dir))
     months = system.groupBy("system_id").agg(F.count(F.lit(1)).alias("n_months"))
-    adf = adf_trend_test(spark, data_dir).groupBy("system_id").agg(
+    adf = trend_tests(system).groupBy("system_id").agg(
         F.map_from_entries(F.collect_list(F.struct("variable", "p_value"))).alias("adf_p_values")
     )
-    lags = var_lag_selection(spark, data_dir).groupBy("system_id").agg(
-        F.max(F.when(F.col("best_aic"), F.col("lag"))).alias("lag_aic"),
-        F.max(F.when(F.col("best_hq"), F.col("lag"))).alias("lag_hq"),
-        F.max(F.when(F.col("best_sc"), F.col("lag"))).alias("lag_sc"),
-        F.max(F.when(F.col("best_fpe"), F.col("lag"))).alias("lag_fpe"),
+    lags = lag_criteria(system).groupBy("system_id").agg(
+        *[F.max(F.when(F.col(f"best_{c}"), F.col("lag"))).alias(f"lag_{c}") for c in ("aic", "hq", "sc", "fpe")]
     )
-    jo = johansen_rank_tests(spark, data_dir).groupBy("system_id").agg(
+    jo = rank_tests(system).groupBy("system_id").agg(
         F.array_sort(F.collect_list(F.struct("rank", "trace_stat"))).alias("_t")
-    ).select("system_id", F.transform("_t", lambda s: s["trace_stat"]).alias("trace_stats"))
-    fit = vecm_fit(spark, data_dir).select("system_id", F.col("beta").alias("vecm_beta"), F.col("alpha").alias("vecm_alpha"))
+    ).select("system_id", F.col("_t.trace_stat").alias("trace_stats"))
+    fit = _vecm_rows(system, 2, 1, fitted=False).select("system_id", F.col("beta").alias("vecm_beta"), F.col("alpha").alias("vecm_alpha"))
+    # A system has twelve months a year, so its fitted values make a short array.
+    fitted = _vecm_rows(system, 2, 1, fitted=True).groupBy("system_id").agg(
+        F.array_sort(F.collect_list(F.struct("month_end", "actual_level", "fitted_level"))).alias("fx_fitted")
+    )
     out = months
-    for part in [adf, lags, jo, fit]:
+    for part in [adf, lags, jo, fit, fitted]:
         out = out.join(part, on="system_id", how="left")
     return out
+
+
+def rate_forecasts(system: DataFrame, first: int = 60) -> DataFrame:
+    """Forecast each month's exchange rate after a system's ``first`` months, from the months before it."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("month_end").reset_index(drop=True)
+        levels = pdf[V].to_numpy()
+        origins = range(first, len(pdf))
+        rates = pdf["fx_rate"].to_numpy()
+        return pd.DataFrame({
+            "system_id": pdf["system_id"].iloc[first:], "month_end": pdf["month_end"].iloc[first:], "actual": rates[first:],
+            "forecast": [C.next_level(levels[:m]) for m in origins], "no_change": rates[first - 1:-1] if len(origins) else [],
+        })
+
+    schema = "system_id bigint, month_end date, actual double, forecast double, no_change double"
+    return system.groupBy("system_id").applyInPandas(run, schema)
+
+
+def fx_forecast_backtest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Next month's exchange rate by the error-correction model, beside assuming no change. Both methods'
+    root mean squared errors per system are written as ``errors`` below ``folder``, which must be new."""
+    found = cut_lineage(rate_forecasts(_system(spark, data_dir)))
+    squared = {c: F.when(F.col("forecast").isNotNull(), F.pow(F.col("actual") - F.col(c), 2)) for c in ("forecast", "no_change")}
+    errors = found.groupBy("system_id").agg(*[F.sqrt(F.avg(e)).alias(f"{c}_rmse") for c, e in squared.items()])
+    errors.write.parquet(f"{folder or work_dir(spark, 'indicators')}/errors")
+    return found

@@ -84,6 +84,30 @@ def market_bars_upsert(spark: SparkSession, data_dir: str, folder: str | None =
     return read_stored(spark, f"{base}/bars", columns)
 
 
+def news_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each asset moved on each story: its last close before the news against the first after."""
+    news = read_table(spark, data_dir, "news_items", ["sourceId", "time", "assetCodes"])
+    stories = news.select("sourceId", "time", F.explode("assetCodes").alias("assetCode")).filter("assetCode IS NOT NULL").distinct()
+    found = M.nearest_bars(stories, read_table(spark, data_dir, "market_bars", ["time", "assetCode", "close"]))
+    return found.select(
+        "sourceId", "time", "assetCode", "before_time", "close_before", "after_time", "close_after",
+        (F.try_divide("close_after", "close_before") - 1).alias("move"),
+    )
+
+
+def market_return_check(spark: SparkSession, data_dir: str, tolerance: float = 0.001) -> DataFrame:
+    """The returns that follow from each bar's prices, and how many delivered ones differ from them."""
+    bars = read_table(spark, data_dir, "market_bars").dropDuplicates()
+    asset = Window.partitionBy("assetCode").orderBy("time")
+    expected = {
+        f"{price}_{k}": F.try_divide(price, F.lag(price, k).over(asset)) - 1 for k in (1, 10) for price in ("close", "open")
+    }
+    delivered = {f"{p}_{k}": f"returns{p.title()}PrevRaw{k}" for p in ("close", "open") for k in (1, 10)}
+    differs = [F.coalesce(F.abs(F.col(d) - F.col(e)) > tolerance, F.lit(False)).cast("int") for e, d in delivered.items()]
+    found = bars.withColumns(expected).withColumn("mismatches", sum(differs[1:], differs[0]))
+    return found.select("time", "assetCode", "close_1", "open_1", "close_10", "open_10", "mismatches")
+
+
 def prediction_template_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     template = read_table(spark, data_dir, "prediction_template")
     market = read_table(spark, data_dir, "market_bars", ["time", "assetCode"])

@@ -111,3 +111,29 @@ SELECT e.tone :: INTEGER AS tone, (b.i - e.i) :: INTEGER AS "offset", count(*) A
 FROM e JOIN b ON b.assetCode = e.assetCode AND b.i BETWEEN e.i - 10 AND e.i + 10
 WHERE b.returnsClosePrevMktres1 IS NOT NULL GROUP BY 1, 2
 """
+
+NEWS_PRICE_REACTION_SQL = """
+WITH e AS (SELECT DISTINCT sourceId, time, assetCode FROM (SELECT sourceId, time, unnest(assetCodes) AS assetCode FROM news_items)
+           WHERE assetCode IS NOT NULL),
+b AS (SELECT DISTINCT assetCode, time, close FROM market_bars),
+f AS (
+  SELECT e.*, p.time AS before_time, p.close AS close_before, n.time AS after_time, n.close AS close_after
+  FROM e ASOF LEFT JOIN b AS p ON e.assetCode = p.assetCode AND e.time >= p.time
+         ASOF LEFT JOIN b AS n ON e.assetCode = n.assetCode AND e.time <= n.time
+)
+SELECT *, close_after / nullif(close_before, 0) - 1 AS move FROM f
+"""
+
+MARKET_RETURN_CHECK_SQL = """
+WITH r AS (
+  SELECT *, close / nullif(lag(close, 1) OVER w, 0) - 1 AS close_1, open / nullif(lag(open, 1) OVER w, 0) - 1 AS open_1,
+         close / nullif(lag(close, 10) OVER w, 0) - 1 AS close_10, open / nullif(lag(open, 10) OVER w, 0) - 1 AS open_10
+  FROM (SELECT DISTINCT * FROM market_bars) WINDOW w AS (PARTITION BY assetCode ORDER BY time)
+)
+SELECT time, assetCode, close_1, open_1, close_10, open_10,
+       (CASE WHEN abs(returnsClosePrevRaw1 - close_1) > 0.001 THEN 1 ELSE 0 END
+        + CASE WHEN abs(returnsOpenPrevRaw1 - open_1) > 0.001 THEN 1 ELSE 0 END
+        + CASE WHEN abs(returnsClosePrevRaw10 - close_10) > 0.001 THEN 1 ELSE 0 END
+        + CASE WHEN abs(returnsOpenPrevRaw10 - open_10) > 0.001 THEN 1 ELSE 0 END) :: INTEGER AS mismatches
+FROM r
+"""

@@ -13,6 +13,7 @@ CASES = [
     ("advert_cleaning", jobs.advert_cleaning, sql.ADVERT_CLEANING_SQL, ["Id"]),
     ("company_match_pairs", jobs.company_match_pairs, sql.COMPANY_MATCH_PAIRS_SQL, ["id_1", "id_2"]),
     ("company_resolution", jobs.company_resolution, sql.COMPANY_RESOLUTION_SQL, ["Id"]),
+    ("salary_benchmark", jobs.salary_benchmark, sql.SALARY_BENCHMARK_SQL, ["category", "location", "contract_time"]),
     ("advert_split", jobs.advert_split, sql.ADVERT_SPLIT_SQL, ["Id"]),
 ]
 

@@ -94,3 +94,42 @@ def test_every_system_has_a_rank_row_for_each_test_and_level(spark, data_root, f
     rows = jobs.cointegration_rank(spark, f"{data_root}/{folder}").collect()
     systems = {r.system_id for r in spark.read.parquet(f"{data_root}/{folder}/indicator_values.parquet").collect()}
     assert len(rows) == 6 * len(systems) == len({r[:3] for r in rows})
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rate_forecasts_use_the_model_of_all_months_before(spark, data_root, folder, tmp_path):
+    d = f"{data_root}/{folder}"
+    found = jobs.fx_forecast_backtest(spark, d, str(tmp_path / "out")).toPandas()
+    systems = jobs.indicator_monthly_system(spark, d).toPandas().sort_values("month_end")
+    assert len(found) == sum(max(0, n - 60) for n in systems.groupby("system_id").size())
+    for r in found.iloc[::40].itertuples():
+        rows = systems[(systems["system_id"] == r.system_id) & (systems["month_end"] < r.month_end)]
+        x = rows[C.VARIABLES].to_numpy()
+        m = C.vecm(x, lags=2, rank=1)
+        short = np.concatenate([x[-1] - x[-2], x[-2] - x[-3]])
+        change = m["alpha"][0] * (m["beta"] @ x[-1]) + m["gamma"][0] @ short + m["const"][0]
+        assert r.forecast == pytest.approx(x[-1, 0] + change, rel=1e-6) and r.no_change == x[-1, 0]
+    errors = spark.read.parquet(str(tmp_path / "out" / "errors"))
+    assert errors.filter("forecast_rmse > 0 AND no_change_rmse > 0").count() == found["system_id"].nunique()
+
+
+def test_a_constant_variable_gives_no_forecast():
+    x = np.cumsum(np.random.default_rng(2).normal(size=(80, 5)), axis=0)
+    assert C.next_level(x) is not None
+    x[:, 3] = 0.1
+    assert C.next_level(x) is None
+
+
+def test_the_report_equals_its_separate_parts(spark, sf001):
+    report = {r.system_id: r for r in jobs.cointegration_report(spark, sf001).collect()}
+    assert report
+    for r in jobs.adf_trend_test(spark, sf001).collect():
+        assert report[r.system_id].adf_p_values[r.variable] == r.p_value
+    for r in jobs.var_lag_selection(spark, sf001).filter("best_aic").collect():
+        assert report[r.system_id].lag_aic == r.lag
+    for r in jobs.johansen_rank_tests(spark, sf001).collect():
+        assert report[r.system_id].trace_stats[r["rank"]] == r.trace_stat
+    for r in jobs.vecm_fit(spark, sf001).collect():
+        assert report[r.system_id].vecm_beta == r.beta
+    fitted = {(r.system_id, r.month_end): r.fitted_level for r in jobs.vecm_fitted_values(spark, sf001).collect()}
+    assert fitted == {(k, f.month_end): f.fitted_level for k, r in report.items() for f in r.fx_fitted}

@@ -9,6 +9,8 @@ CASES = [
     ("market_cross_section", jobs.market_cross_section, sql.MARKET_CROSS_SECTION_SQL, ["time"]),
     ("news_event_study", jobs.news_event_study, sql.NEWS_EVENT_STUDY_SQL, ["tone", "offset"]),
     ("market_bars_upsert", jobs.market_bars_upsert, sql.MARKET_BARS_UPSERT_SQL, ["time", "assetCode"]),
+    ("news_price_reaction", jobs.news_price_reaction, sql.NEWS_PRICE_REACTION_SQL, ["sourceId", "time", "assetCode"]),
+    ("market_return_check", jobs.market_return_check, sql.MARKET_RETURN_CHECK_SQL, ["time", "assetCode"]),
     ("prediction_template_fill", jobs.prediction_template_fill, sql.PREDICTION_TEMPLATE_FILL_SQL, ["time", "assetCode"]),
     ("news_session_assignment", jobs.news_session_assignment, sql.NEWS_SESSION_ASSIGNMENT_SQL, ["sourceId", "time", "assetName", "session"]),
     ("news_year_extract", jobs.news_year_extract, sql.NEWS_YEAR_EXTRACT_SQL, ["time", "sourceId", "assetName", "headline"]),
