@@ -1,23 +1,24 @@
 """Fuzzy entity resolution: Jaro-Winkler pairs of distinct names and one-hop canonical ids.
 
-Exact and scalable: candidate pairs come from a lossless prefix filter instead of comparing all
-pairs. With prefix weight ``p`` over at most 4 characters, ``JW >= t`` needs Jaro
-``J >= j_min = (t - 4p) / (1 - 4p)``. Since ``J <= (c/|a| + c/|b| + 1) / 3``, with ``c`` the
-size of the two names' character multiset overlap, a qualifying pair needs
-``c >= (3 j_min - 1) |a||b| / (|a| + |b|)`` and a length ratio of at least ``r = 3 j_min - 2``.
-Over all partner lengths allowed by that ratio, the overlap is at least ``ceil(r |x|)`` for
-either name x. Each name is cut to a prefix of its character occurrences
-(rarest characters first) of length ``|x| - ceil(r |x|) + 1``; two names that share no prefix
-token cannot reach the threshold. Candidate pairs are joined on prefix tokens, the length filter
-is applied, and only then is Jaro-Winkler computed, in Arrow batches.
+All pairs are found without comparing every name with every other. A common beginning of ``k`` characters
+(4 at most) lifts a Jaro similarity ``J`` to ``J + 0.1 k (1 - J)``. So names that begin alike for exactly
+``k`` characters need ``J >= (t - 0.1 k) / (1 - 0.1 k)``: the less they share there, the more elsewhere.
+As ``J <= (c / |a| + c / |b| + 1) / 3`` for ``c`` characters in common, each name ``x`` of such a pair has
+``c >= (3 J - 2) |x|``.
+
+A name therefore gets keys for every ``k``: its first ``k`` characters, with each combination of a few
+of its rarest other characters. As many of these are combined, and so many are taken, that two names with
+enough characters in common must share a key. Only names that share one are compared.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
+from itertools import combinations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,45 +64,63 @@ def jaro_winkler_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([jaro_winkler(x, y) for x, y in zip(a, b)], dtype="float64")
 
 
-def _bounds(threshold: float, prefix_weight: float, max_prefix: int) -> tuple[float, float]:
-    boost = prefix_weight * max_prefix
-    j_min = (threshold - boost) / (1.0 - boost)
-    length_ratio = max(3.0 * j_min - 2.0, 0.0)
-    return length_ratio, length_ratio
+# How many rare characters a key holds, by the length of the common beginning. The shorter that is, the
+# more names share it, and the more characters are needed to tell them apart.
+COMBINED = (3, 2, 2, 1, 1)
 
 
-def similar_pairs(
-    names: DataFrame,
-    threshold: float = 0.92,
-    prefix_weight: float = 0.1,
-    max_prefix: int = 4,
-    id_col: str = "id",
-    name_col: str = "name",
-) -> DataFrame:
+def name_keys(name: str, shares: dict[str, float], threshold: float = 0.92, prefix_weight: float = 0.1) -> set[str]:
+    """Keys of a name, one of which it shares with every name that is similar enough.
+
+    ``shares`` has the share of names that hold a character; any numbers give the same pairs.
+    """
+    keys = set()
+    for k, combined in enumerate(COMBINED):
+        if len(name) < k:
+            break
+        least = max(3 * (threshold - prefix_weight * k) / (1 - prefix_weight * k) - 2, 0)
+        # Common characters needed in all, and by the shortest partner, beside the common beginning.
+        need = math.ceil(least * len(name) - 1e-9)
+        partner = math.ceil(least * need - 1e-9) - k
+        if partner < combined:
+            keys.add(f"{k}{name[:k]}")
+        if need - k >= combined:
+            seen: Counter[str] = Counter()
+            tokens = []
+            for c in name[k:]:
+                seen[c] += 1
+                tokens.append((shares.get(c, 0.0) ** seen[c], c, seen[c]))
+            rarest = sorted(tokens)[: len(name) - need + combined]
+            keys |= {f"{k}{name[:k]} " + "".join(f"{c}{n}" for _, c, n in some) for some in combinations(rarest, combined)}
+    return keys
+
+
+def candidate_pairs(names: DataFrame, threshold: float = 0.92, prefix_weight: float = 0.1) -> DataFrame:
+    """Pairs (``id_1`` < ``id_2``) of names that share a key and differ in length no more than similar ones can."""
+    holders = names.select(F.explode(F.array_distinct(F.split("name", ""))).alias("c")).groupBy("c").count().collect()
+    total = max(names.count(), 1)
+    shares = {r.c: r["count"] / total for r in holders}
+
+    @F.pandas_udf("array<string>")
+    def keys(column: pd.Series) -> pd.Series:
+        return column.map(lambda name: list(name_keys(name, shares, threshold, prefix_weight)))
+
+    keyed = names.select("id", F.length("name").alias("len"), F.explode(keys("name")).alias("key"))
+    boost = prefix_weight * (len(COMBINED) - 1)
+    ratio = max(3 * (threshold - boost) / (1 - boost) - 2, 0)
+    a, b = keyed.alias("a"), keyed.alias("b")
+    near = F.least("a.len", "b.len") >= ratio * F.greatest("a.len", "b.len") - 1e-9
+    met = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")) & near)
+    return met.select(F.col("a.id").alias("id_1"), F.col("b.id").alias("id_2")).distinct()
+
+
+def similar_pairs(names: DataFrame, threshold: float = 0.92, prefix_weight: float = 0.1) -> DataFrame:
     """Every unordered pair of distinct names with Jaro-Winkler >= threshold, as
     (id_1, id_2, name_1, name_2, score) with id_1 < id_2. Empty names never link."""
-    overlap_share, length_ratio = _bounds(threshold, prefix_weight, max_prefix)
-    n = names.select(F.col(id_col).alias("id"), F.col(name_col).alias("name")).filter(F.length("name") > 0)
-    n = n.withColumn("len", F.length("name"))
-    chars = n.select("id", "len", F.posexplode(F.split("name", "(?!$)", -1)).alias("pos", "ch")).filter(F.col("ch") != "")
-    occ = chars.withColumn("occ", F.row_number().over(Window.partitionBy("id", "ch").orderBy("pos")))
-    # Global order of tokens: rarest first (frequency is a small aggregate per character).
-    freq = occ.groupBy("ch", "occ").agg(F.count(F.lit(1)).alias("freq"))
-    tok = occ.join(freq, on=["ch", "occ"], how="inner")
-    need = F.ceil(F.lit(overlap_share) * F.col("len") - F.lit(1e-9))
-    plen = F.col("len") - need + 1
-    w = Window.partitionBy("id").orderBy("freq", "ch", "occ")
-    prefix = tok.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= plen).select("id", "len", "ch", "occ")
-    a, b = prefix.alias("a"), prefix.alias("b")
-    cand = (
-        a.join(b, (F.col("a.ch") == F.col("b.ch")) & (F.col("a.occ") == F.col("b.occ")) & (F.col("a.id") < F.col("b.id")))
-        .filter(F.least("a.len", "b.len") >= F.lit(length_ratio) * F.greatest("a.len", "b.len") - F.lit(1e-9))
-        .select(F.col("a.id").alias("id_1"), F.col("b.id").alias("id_2"))
-        .distinct()
-    )
-    named = cand.join(n.select(F.col("id").alias("id_1"), F.col("name").alias("name_1")), on="id_1").join(
-        n.select(F.col("id").alias("id_2"), F.col("name").alias("name_2")), on="id_2"
-    )
+    n = names.select("id", "name").filter(F.length("name") > 0)
+    named = candidate_pairs(n, threshold, prefix_weight).join(
+        n.select(F.col("id").alias("id_1"), F.col("name").alias("name_1")), on="id_1"
+    ).join(n.select(F.col("id").alias("id_2"), F.col("name").alias("name_2")), on="id_2")
     scored = named.withColumn("score", jaro_winkler_udf("name_1", "name_2"))
     # Scores are rounded before the threshold so 0.92 computed as 0.9199999... still links.
     return scored.filter(F.round("score", 12) >= threshold).select("id_1", "id_2", "name_1", "name_2", "score")
@@ -113,8 +132,3 @@ def canonical_ids(names: DataFrame, pairs: DataFrame, id_col: str = "id") -> Dat
     return names.join(lowest, on=id_col, how="left").withColumn(
         "company_id", F.coalesce(F.col("_link"), F.col(id_col))
     ).drop("_link")
-
-
-def required_overlap(length: int, threshold: float = 0.92, prefix_weight: float = 0.1, max_prefix: int = 4) -> int:
-    share, _ = _bounds(threshold, prefix_weight, max_prefix)
-    return math.ceil(share * length - 1e-9)

@@ -1,9 +1,11 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from quantlane.operators import text as X
 from quantlane.operators.bins import fit_bins
-from quantlane.operators.linkage import canonical_ids, jaro_winkler, similar_pairs
+from quantlane.operators.linkage import candidate_pairs, canonical_ids, jaro_winkler, similar_pairs
 from quantlane.operators.sampling import random_split, stratified_folds, stratified_sample
 from quantlane.plans import adverts as jobs
 from quantlane.plans import adverts_sql as sql
@@ -125,3 +127,23 @@ def test_counting_before_stemming_equals_counting_occurrences(spark):
     assert got.schema["count"].dataType == want.schema["count"].dataType
     assert sorted(got.collect()) == sorted(want.collect())
     assert got.count() > 0
+
+
+def test_name_join_equals_brute_force_with_few_candidates(spark):
+    rng = random.Random(6)
+    parts = ["nor", "th", "con", "sul", "ting", "gra", "ham", "me", "di", "cal", "tech", "no", "é", "x", " ", "ser", "vi", "ces", "a", "b"]
+    made = ["".join(rng.choices(parts, k=rng.randint(1, 7))) for _ in range(600)]
+    for name in made[:150]:  # misspelt copies
+        letters = list(name)
+        for _ in range(rng.randint(1, 3)):
+            i = rng.randrange(len(letters))
+            letters[i : i + 1] = rng.choice([[], [letters[i]] * 2, ["q"], [letters[i], "s"]])
+            letters = letters or ["z"]
+        made.append("".join(letters))
+    names = sorted({*made, "", "a", "aa", "ab", "aab", "aaa", "abc", "abcd", "abcde", "abdce", "abced"})
+    want = {
+        (i, j) for j, b in enumerate(names) for i, a in enumerate(names[:j]) if round(jaro_winkler(a, b), 12) >= 0.92
+    }
+    df = spark.createDataFrame(list(enumerate(names)), "id bigint, name string")
+    assert {(r.id_1, r.id_2) for r in similar_pairs(df).collect()} == want and len(want) > 100
+    assert candidate_pairs(df.filter("name != ''")).count() < 0.05 * len(names) ** 2 / 2
