@@ -19,8 +19,8 @@ from quantlane.llm.frames import drop_ids
 
 # Edits allowed for each hundred characters of an item.
 EDITS_PER_HUNDRED = 5
-# Shorter items are common phrases; finding them says nothing about a document.
-MIN_ITEM_CHARS = 25
+# Shorter items have to occur as whole words and without edits, or they would be found everywhere.
+MIN_EDITED_CHARS = 25
 # Items searched in one pass over the documents; a larger benchmark takes several passes.
 CHARS_PER_PASS = 4_000_000
 
@@ -63,10 +63,14 @@ class ItemSearch:
     """Searches texts for a block of benchmark items, given as normalized text."""
 
     def __init__(self, items: list[str]):
-        self._items = items
+        self._items, self._edits = [], []
         pieces: dict[str, list[tuple[int, int]]] = {}
         for k, item in enumerate(items):
-            n = self.edits(item) + 1
+            short = len(item) < MIN_EDITED_CHARS
+            self._edits.append(0 if short else len(item) * EDITS_PER_HUNDRED // 100)
+            item = f" {item} " if short else item
+            self._items.append(item)
+            n = self._edits[k] + 1
             cuts = [len(item) * i // n for i in range(n + 1)]
             for a, b in zip(cuts, cuts[1:]):
                 pieces.setdefault(item[a:b], []).append((k, a))
@@ -77,23 +81,20 @@ class ItemSearch:
             self._automaton.make_automaton()
         self._empty = not pieces
 
-    @staticmethod
-    def edits(item: str) -> int:
-        return len(item) * EDITS_PER_HUNDRED // 100
-
     def find(self, text: str) -> dict[int, int]:
         """Items found in a normalized text, each with its smallest distance."""
         found: dict[int, int] = {}
         tried: set[tuple[int, int]] = set()
         if self._empty:
             return found
+        text = f" {text} "
         for end, (length, uses) in self._automaton.iter(text):
             for k, at in uses:
                 start = end + 1 - length - at
                 if found.get(k) == 0 or (k, start) in tried:
                     continue
                 tried.add((k, start))
-                item, e = self._items[k], self.edits(self._items[k])
+                item, e = self._items[k], self._edits[k]
                 near = text[max(0, start - e) : max(0, start + len(item) + e)]
                 distance = edit_distance_within(item, near, e)
                 if distance is not None:
@@ -112,8 +113,8 @@ def benchmark_matches(
     """Every pair of a document and a benchmark item that it contains: ids and ``distance``.
 
     Whole texts are searched. ``distance`` counts edited characters after normalization, at most 5
-    for each hundred of the item. Items without 25 characters of words are not searched for; null
-    texts contain nothing. Repeated rows of either table give repeated pairs only once.
+    for each hundred of the item, and none if that has fewer than 25. Such a short item is found where
+    it stands as whole words. Items without a word are in no document, and null texts contain nothing. Repeated rows of either table give repeated pairs only once.
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("words")).distinct()
     item_type = items.schema["item"].dataType.simpleString()
@@ -143,7 +144,7 @@ def benchmark_matches(
     parts, block, size = [], [], 0
     for item in items.toLocalIterator():
         text = normalize(item["words"])
-        if len(text) < MIN_ITEM_CHARS:
+        if not text:
             continue
         block.append((item["item"], text))
         size += len(text)

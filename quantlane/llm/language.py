@@ -15,17 +15,18 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantlane.llm.frames import map_columns
 
 ORDER = 3
 UNKNOWN = "und"
-# Labelled texts to learn from, about this many for each language, chosen by a hash of the text.
+# Different texts to learn from in each language, chosen by a hash of the text.
 TEXTS_PER_LANGUAGE = 2000
-# Three-byte contexts kept, the most frequent ones; rarer ones are left to shorter contexts.
-MAX_CONTEXTS = 20_000
+# Three-byte contexts kept: each language has an equal share for those most frequent in it. Rarer ones are
+# left to shorter contexts.
+CONTEXTS = 20_000
 # Bytes scored at a time, to bound memory on very long texts.
 SLICE = 1 << 20
 
@@ -68,19 +69,27 @@ def _count_contexts(rows: DataFrame) -> pd.DataFrame:
     return counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
 
 
-def train(df: DataFrame, lang_col: str = "lang", text_col: str = "text", per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
+def train(
+    df: DataFrame, lang_col: str = "lang", text_col: str = "text",
+    per_language: int = TEXTS_PER_LANGUAGE, contexts: int = CONTEXTS,
+) -> LanguageModel:
     """Learn from the rows of ``df`` that have a language and a text.
 
-    About ``per_language`` texts of each language are read. Which ones depends on the texts alone.
+    ``per_language`` different texts of each language are read, or all if it has fewer. Which ones
+    depends on the texts alone, and copies of a text count as one.
     """
-    rows = df.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).filter("lang is not null and text != ''")
-    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("total"))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    some = rows.join(F.broadcast(sizes), "lang").filter(draw < per_language / F.col("total"))
-    return build(_count_contexts(some))
-
-
-def build(counts: pd.DataFrame) -> LanguageModel:
+    rows = df.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("key"))
+    rows = rows.filter("lang is not null and text != ''")
+    sizes = rows.select("lang", "key").distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("total"))
+    # Somewhat more than enough are drawn where the texts are read, then the exact number is taken.
+    draw = F.pmod("key", F.lit(1_000_000)) / 1_000_000
+    drawn = rows.join(F.broadcast(sizes), "lang").filter(draw < (2 * per_language + 100) / F.col("total"))
+    texts = drawn.groupBy("lang", "key").agg(F.first("text").alias("text"))
+    order = Window.partitionBy("lang").orderBy(F.pmod("key", F.lit(1_000_000)), "key")
+    return build(_count_contexts(texts.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language)), contexts)
+
+
+def build(counts: pd.DataFrame, contexts: int = CONTEXTS) -> LanguageModel:
     """Code lengths of every byte after every kept context, from four-byte counts."""
     languages = sorted(counts["lang"].unique())
     grams = counts["gram"].to_numpy(np.int64)
@@ -92,9 +101,10 @@ def build(counts: pd.DataFrame) -> LanguageModel:
     a, b, c, d = (symbol[p] for p in places)
     times = counts["n"].to_numpy(np.int64)
 
-    triples, total = np.unique((a * n + b) * n + c, return_inverse=True)
-    often = np.bincount(total, weights=times, minlength=len(triples))
-    kept = triples[np.argsort(-often, kind="stable")[:MAX_CONTEXTS]]
+    followed = pd.DataFrame({"lang": counts["lang"].to_numpy(), "triple": (a * n + b) * n + c, "n": times})
+    followed = followed.groupby(["lang", "triple"], as_index=False)["n"].sum().sort_values(["n", "triple"], ascending=[False, True])
+    share = contexts // max(len(languages), 1)
+    kept = np.unique(followed.groupby("lang").head(share)["triple"].to_numpy(np.int64))
     # Rows: first every two-symbol context, then the kept three-symbol ones.
     context = np.tile(np.arange(n * n), n)
     context[kept] = n * n + np.arange(len(kept))

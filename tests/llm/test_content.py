@@ -7,7 +7,7 @@ import pyspark
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from quantlane.llm.decontaminate import benchmark_matches, edit_distance_within
+from quantlane.llm.decontaminate import benchmark_matches, edit_distance_within, normalize
 from quantlane.llm.language import identify, train
 from quantlane.llm.licenses import file_licences
 from quantlane.llm.page_text import extract_text, main_text
@@ -49,10 +49,50 @@ def test_benchmark_items_are_found_with_few_edits(spark):
     ]
     df = spark.createDataFrame(docs, "doc_id bigint, text string")
     bench = spark.createDataFrame([(10, item), (11, None), (12, "text")], "item_id bigint, text string")
-    assert {tuple(r) for r in benchmark_matches(df, bench).collect()} == {(1, 10, 0), (2, 10, 0), (3, 10, 1)}
+    # A short item is found as it stands, and only as whole words.
+    assert {tuple(r) for r in benchmark_matches(df, bench).collect()} == {(1, 10, 0), (2, 10, 0), (3, 10, 1), (6, 12, 0)}
     assert benchmark_matches(df, bench.limit(0)).isEmpty()
 
 
+def test_benchmark_search_equals_comparing_every_item(spark):
+    rng = random.Random(9)
+    text = lambda n: " ".join("".join(rng.choices("abcde", k=rng.randint(1, 6))) for _ in range(n))
+    items = [text(n) for n in (1, 2, 3, 5, 8, 12, 20, 30)] + ["这是一个很短的问题", "Straße 12?"]
+    docs = [None, "", text(300), f"{'x' * 2_000_000} {items[5]}"]
+    for item in items * 4:
+        letters = list(item)
+        for _ in range(rng.randint(0, max(1, len(item) // 12))):
+            letters[rng.randrange(len(letters))] = rng.choice(["", "z", "zz"])
+        docs.append(f"{text(5)} {''.join(letters)}; {text(5)}")
+    want = set()
+    for i, doc in enumerate(docs):
+        for k, item in enumerate(items):
+            p, t = normalize(item), normalize(doc)
+            if len(p) < 25 or len(t) > 10_000:
+                distance = None if f" {p} " not in f" {t} " else 0
+            else:
+                distance = plain_distance(p, t)
+            if distance is not None and distance <= (len(p) * 5 // 100 if len(p) >= 25 else 0):
+                want.add((i, k, distance))
+    rows = [(i, d, 1) for i, d in enumerate(docs)] * 2
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, item_id int").repartition(3)
+    bench = spark.createDataFrame(list(enumerate(items)) * 2, "item_id bigint, text string")
+    assert sorted(tuple(r) for r in benchmark_matches(df, bench).collect()) == sorted(want) and len(want) > 15
+    assert benchmark_matches(df.limit(0), bench).isEmpty()
+
+
+def test_every_language_is_learned_whatever_its_copies(spark):
+    # Made-up languages: each has its own letters. All but the last consist of copies of one text.
+    rows = [(lang, f"{lang}a{lang * 2}e {lang}o {lang}ui") for lang in "bcdfghjk" for _ in range(300)]
+    rows += [("z", f"za zee{'i' * i} zo") for i in range(300)]
+    model = train(spark.createDataFrame(rows, "lang string, text string"), per_language=20, contexts=90)
+    assert model.languages == list("bcdfghjkz")
+    asked = spark.createDataFrame([(lang, f"{lang}o {lang}a", 1.0) for lang in model.languages] * 2, "lang string, text string, Score double")
+    found = identify(asked, model)
+    assert found.filter("lang = lang_pred").count() == 18 and found.columns == ["lang", "text", "lang_pred", "score", "bits_per_byte"]
+    assert identify(asked.limit(0), model).isEmpty()
+
+
 def test_main_text_leaves_out_the_rest_of_the_page(spark):
     part = "<p>" + "Words of a real paragraph &amp; more. " * 4 + "</p>"
     text = ("Words of a real paragraph & more. " * 4).strip()
