@@ -33,6 +33,8 @@ ENDS = {
 }
 # Elements that an implied end doesn't reach beyond.
 WALLS = {"ul", "ol", "dl", "table", "body", "html", "article", "section", "main", "div", "blockquote"}
+# Elements that are parts of a text, never a whole one.
+PARTS = INLINE | {"p", "pre", "blockquote", "ul", "ol", "li", "dl", "dd", "table", "tbody", "tr", "td", "h1", "h2", "h3", "h4"}
 # Words in an element's class, id or role that mark it as something else than main text.
 MARKS = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
@@ -42,6 +44,8 @@ MARKS = {
 }
 # Beside these words, a mark describes the layout around the main text, as in "has-sidebar".
 LAYOUT = {"has", "with", "no", "without", "hide", "layout", "wrapper", "container"}
+# Beside these, "related" names a section of the text, as in "related-work".
+TOPICS = {"work", "works", "research", "literature"}
 # Beside these, "header" is the head of an article and not of the page.
 ARTICLE_HEAD = {"entry", "post", "article", "content", "story"}
 _WORD = re.compile(r"[a-z]+")
@@ -89,7 +93,7 @@ class Page(HTMLParser):
     def _marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         names = [n for k, v in attrs if k in ("class", "id", "role") and v for n in v.lower().split()]
         words = [set(_WORD.findall(n)) for n in names]
-        if any(w & MARKS and not w & LAYOUT for w in words):
+        if any(w & MARKS and not w & LAYOUT and not ("related" in w and w & TOPICS) for w in words):
             return True
         # The header of an article carries its title; that of a page doesn't.
         header = tag == "header" or any("header" in w and not w & ARTICLE_HEAD for w in words)
@@ -172,14 +176,15 @@ def main_text(html: str | None) -> str:
     page = Page(html or "")
     _measure(page)
     best = max(page.elements, key=lambda e: (e.total, -e.order))
-    # An article is one text, however it is divided.
+    # A paragraph that holds most of the text stands beside its headline.
+    while best.tag in PARTS and best.parent:
+        best = best.parent
     way = [best]
     while way[-1].parent:
         way.append(way[-1].parent)
     needed = min((e.density for e in way if e.density), default=0.0)
-    article = next((e for e in reversed(way) if e.tag in ("article", "main")), None)
-    best = article or _around_sections(page, way, needed)
-    divided = article is None and best is not way[0]
+    best = _around_sections(page, way, needed)
+    divided = best is not way[0]
     has_blocks = {e.parent.order for e in page.elements if e.parent and e.tag not in INLINE}
 
     chosen = [False] * len(page.elements)

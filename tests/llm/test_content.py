@@ -106,6 +106,22 @@ def test_main_text_leaves_out_the_rest_of_the_page(spark):
     assert [(r.text, r.n_chars) for r in rows] == [("", 0), ("", 0), ("é <", 3)]
 
 
+def test_density_and_not_the_tag_decides_what_the_text_is():
+    part = "<p>" + "Words of a real paragraph and more. " * 6 + "</p>"
+    page = f"<body><article><h2>Teaser</h2><p>Read on</p></article><div id=a><h1>Title</h1>{part * 4}<section class=related-work>{part}</section></div></body>"
+    found = main_text(page)
+    assert found.startswith("Title") and found.count("Words of") == 30 and "Teaser" not in found
+    assert main_text(f"<body><div class=related-posts>{part}</div><div>{part * 3}</div></body>").count("Words of") == 18
+
+
+def test_pages_without_rows_and_with_clashing_columns(spark):
+    pages = spark.createDataFrame([("<p>a", "old", 7), ("<p>a", "old", 7), ("<p>" + "x" * 3_000_000, None, None)], "html string, text string, N_CHARS int")
+    found = extract_text(pages)
+    assert found.columns == ["html", "text", "n_chars"]
+    assert [(r.text[:2], r.n_chars) for r in found.collect()] == [("a", 1), ("a", 1), ("xx", 3_000_000)]
+    assert extract_text(pages.limit(0)).isEmpty()
+
+
 def test_main_text_keeps_all_sections_of_a_page_without_article():
     long, short = "Words of a real paragraph and more. " * 6, "A shorter part with <b>bold</b> and <code>code</code> words."
     for tag in ("section", "div"):
