@@ -1,12 +1,14 @@
 """Seasonal ARIMA on many series at once: (0,1,1)(0,0,1)[12] with drift on log values.
 
-Fits run per series inside ``applyInPandas`` (a series is bounded by its calendar span). The changes
-of the log values are w_t = c + e_t + a e_{t-1} + b e_{t-12} + a b e_{t-13}. Their covariance is known
-for any a and b, so the exact likelihood of the known months, given the first, needs no start values
-and no filled gaps: over a missing month, the known change is the sum of two. Drift and variance
-follow in closed form, which leaves a search over a and b in [-1, 1]. Forecasts are conditional
-expectations, mapped back with exp without bias adjustment. Each series reports a status, so one bad
-series cannot fail the job.
+The changes of the log values are w_t = c + e_t + a e_{t-1} + b e_{t-12} + a b e_{t-13}. For any a and
+b their covariance is known, so the exact likelihood of the known months, given the first, needs no
+start values and no filled gaps: over a missing month, the known change is the sum of two. Drift and
+variance follow in closed form.
+
+That leaves a search over a and b in [-1, 1], which runs in Spark's columns: each row carries one series,
+gets a grid of coefficients, keeps the best pair and narrows the grid around it. Only the likelihoods of a
+grid are computed in Python, for all its pairs together. A row is one fit, so the refits of a back-test
+are rows like any others.
 """
 
 from __future__ import annotations
@@ -14,193 +16,183 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-Z95 = 1.959964  # two-sided 95% normal quantile
-
+from quantlane.session import cut_lineage
 
-def _ma_poly(theta: float, stheta: float, period: int) -> np.ndarray:
-    ma = np.zeros(period + 2)
-    ma[0] = 1.0
-    ma[1] += theta
-    ma[period] += stheta
-    ma[period + 1] += theta * stheta
-    return ma
-
-
-def nelder_mead(f, x0, step=0.1, tol=1e-12, max_iter=600):
-    """Minimise ``f`` by the Nelder-Mead simplex method (reflection, expansion, contraction)."""
-    x0 = np.asarray(x0, dtype=float)
-    n = len(x0)
-    simplex = [x0] + [x0 + step * np.eye(n)[i] for i in range(n)]
-    values = [f(x) for x in simplex]
-    for _ in range(max_iter):
-        order = np.argsort(values)
-        simplex = [simplex[i] for i in order]
-        values = [values[i] for i in order]
-        if abs(values[-1] - values[0]) <= tol * (abs(values[0]) + tol):
-            break
-        centroid = np.mean(simplex[:-1], axis=0)
-        xr = centroid + (centroid - simplex[-1])
-        fr = f(xr)
-        if fr < values[0]:
-            xe = centroid + 2 * (centroid - simplex[-1])
-            fe = f(xe)
-            simplex[-1], values[-1] = (xe, fe) if fe < fr else (xr, fr)
-        elif fr < values[-2]:
-            simplex[-1], values[-1] = xr, fr
-        else:
-            xc = centroid + 0.5 * (simplex[-1] - centroid)
-            fc = f(xc)
-            if fc < values[-1]:
-                simplex[-1], values[-1] = xc, fc
-            else:
-                best = simplex[0]
-                simplex = [best] + [best + 0.5 * (x - best) for x in simplex[1:]]
-                values = [values[0]] + [f(x) for x in simplex[1:]]
-    i = int(np.argmin(values))
-    return simplex[i], values[i]
-
-
-class KnownMonths:
-    """The known months of one series: period numbers ``t`` (ascending, gaps allowed) and values."""
-
-    def __init__(self, z: np.ndarray, t: np.ndarray, period: int):
-        self.period = period
-        self.last = float(z[-1])
-        self.change, self.span = np.diff(z), np.diff(t).astype(float)
-        self.first_change = (t[:-1] - t[0]).astype(int)
-        self.n_changes = int(t[-1] - t[0])
-        steps = np.arange(self.n_changes)
-        self.lags = np.minimum(np.abs(steps[:, None] - steps), period + 2)
-
-    def autocovariance(self, theta: float, stheta: float) -> np.ndarray:
-        """Autocovariance of the monthly changes at lags 0 to period + 2, for unit error variance."""
-        ma = _ma_poly(theta, stheta, self.period)
-        return np.append(np.correlate(ma, ma, "full")[len(ma) - 1:], 0.0)
-
-    def likelihood(self, theta: float, stheta: float) -> dict:
-        """The exact likelihood at its best drift and variance, and the one-step errors behind it."""
-        cov = self.autocovariance(theta, stheta)[self.lags]
-        n = len(self.change)
-        if n < self.n_changes:
-            cov = np.add.reduceat(np.add.reduceat(cov, self.first_change, 0), self.first_change, 1)
-        # Two more rows let one factorisation also whiten the changes and the spans.
-        both = np.zeros((n + 2, n + 2))
-        both[:n, :n] = cov
-        both[n, :n], both[n + 1, :n] = self.change, self.span
-        both[n, n] = both[n + 1, n + 1] = 1e200
-        factor = np.linalg.cholesky(both)
-        scale, change, span = np.diagonal(factor)[:n], factor[n, :n], factor[n + 1, :n]
-        drift = float(change @ span / (span @ span))
-        errors = change - drift * span
-        sigma2 = float(errors @ errors / n)
-        loglik = -0.5 * n * (math.log(2 * math.pi * sigma2) + 1.0) - float(np.log(scale).sum()) if sigma2 > 0 else math.inf
-        return {
-            "drift": drift, "ma1": theta, "sma1": stheta, "sigma2": sigma2, "loglik": loglik, "n": n,
-            "white": errors, "resid": scale * errors, "factor": factor[:n, :n], "se_drift": math.sqrt(sigma2 / (span @ span)),
-        }
-
-
-def _search(cost, start: tuple[float, float] | None) -> tuple[float, float]:
-    """The a and b of least cost, searched as angles so that both stay within [-1, 1]."""
-    if start is not None:
-        starts = [np.arcsin(np.clip(start, -1.0, 1.0))]
+PERIOD = 12
+WIDTH = PERIOD + 2  # changes further apart are independent
+Z95 = 1.959964  # two-sided 95% normal quantile
+# Steps from the middle of a grid to its edge. The likelihood often has a narrow, almost level ridge, so the
+# grids only find its foot, and steps along its slopes lead to the top.
+HALF, GRIDS, CLIMBS = 8, 2, 5
+# A pair and its eight neighbours, in steps.
+NEAR = [(i, j) for i in (-1, 0, 1) for j in (-1, 0, 1)]
+
+
+def change_factor(t: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Cholesky factor of the changes between the months ``t`` for unit error variance, as
+    [change, how many changes back, coefficient pair]."""
+    ma = np.zeros((WIDTH, len(a)))
+    ma[0], ma[1], ma[PERIOD], ma[PERIOD + 1] = 1.0, a, b, a * b
+    n = len(t) - 1
+    # Variance of the change over h months, from the autocovariances of the monthly changes.
+    longest = int(max((t[min(i + WIDTH, n)] - t[i] for i in range(n)), default=1))
+    auto = np.zeros((max(longest, WIDTH), len(a)))
+    auto[:WIDTH] = [(ma[: WIDTH - k] * ma[k:]).sum(0) for k in range(WIDTH)]
+    over = np.concatenate([np.zeros((1, len(a))), np.cumsum(2 * np.cumsum(auto, 0) - auto[0], 0)])
+
+    factor = np.zeros((n, WIDTH, len(a)))
+    for back in range(min(WIDTH, n)):
+        i = np.arange(back, n)
+        j = i - back
+        factor[back:, back] = (over[t[i + 1] - t[j]] + over[abs(t[i] - t[j + 1])] - over[t[i + 1] - t[j + 1]] - over[t[i] - t[j]]) / 2
+    for i, row in enumerate(factor):
+        for back in range(min(i, WIDTH - 1), 0, -1):
+            other = factor[i - back]
+            row[back] = (row[back] - (row[back + 1:] * other[1: WIDTH - back]).sum(0)) / other[0]
+        row[0] = np.sqrt(row[0] - (row[1:] ** 2).sum(0))
+    return factor
+
+
+def whiten(factor: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Independent errors behind ``x``, for each coefficient pair."""
+    errors = np.zeros((WIDTH - 1 + len(x), factor.shape[2]))  # with nothing before the first
+    for i, row in enumerate(factor[: len(x)]):
+        errors[i + WIDTH - 1] = (x[i] - (row[1:] * errors[i: i + WIDTH - 1][::-1]).sum(0)) / row[0]
+    return errors[WIDTH - 1:]
+
+
+def likelihood(t: np.ndarray, y: np.ndarray, a: np.ndarray, b: np.ndarray, ahead: int = 0) -> dict[str, np.ndarray]:
+    """The log-likelihood of each pair at its best drift and variance, and what it is made of. ``factor`` also
+    covers ``ahead`` months after the last one."""
+    factor = change_factor(np.concatenate([t, t[-1] + np.arange(1, ahead + 1)]), a, b)
+    change, span, n = np.diff(y), np.diff(t).astype(float), len(y) - 1
+    moves, spans = whiten(factor, change), whiten(factor, span)
+    drift = (moves * spans).sum(0) / (spans ** 2).sum(0)
+    errors = moves - drift * spans
+    variance = (errors ** 2).sum(0) / n
+    slope = change.sum() / span.sum()
+    if np.abs(change - slope * span).max() <= 1e-12 * max(1.0, np.abs(y).max()):
+        # Any pair explains a straight line; the likelihood is made to prefer none.
+        loglik, variance = -(a ** 2 + b ** 2), 0 * variance
     else:
-        angles = np.linspace(-math.pi / 2, math.pi / 2, 9)
-        grid = np.array([[cost((u, v)) for v in angles] for u in angles])
-        padded = np.pad(grid, 1, constant_values=np.inf)
-        around = np.min([padded[i:i + 9, j:j + 9] for i in range(3) for j in range(3)], axis=0)
-        starts = [(angles[i], angles[j]) for i, j in np.argwhere(grid == around)]
-    best, _ = min((nelder_mead(cost, s, step=0.1) for s in starts), key=lambda found: found[1])
-    return math.sin(best[0]), math.sin(best[1])
-
-
-def fit_sarima(
-    z: np.ndarray, t: np.ndarray | None = None, period: int = 12, start: tuple[float, float] | None = None
-) -> dict:
-    """Fit the model to log values ``z`` at period numbers ``t`` (consecutive when not given).
-
-    Returns coefficients, standard errors, sigma^2, log-likelihood, AIC, AICc, BIC, the one-step
-    errors of each value after the first (``resid``) and a status. ``start`` names an (a, b) near the
-    optimum, such as that of a slightly shorter series, and saves the search over the whole range.
-    """
-    z = np.asarray(z, dtype=float)
-    t = np.arange(len(z)) if t is None else np.asarray(t)
-    if len(z) < 2 * period or not np.all(np.isfinite(z)):
-        return {"status": "too short or not finite"}
-    known = KnownMonths(z, t, period)
-    slope = known.change.sum() / known.span.sum()
-    if np.max(np.abs(known.change - slope * known.span)) <= 1e-12 * max(1.0, float(np.max(np.abs(z)))):
-        return known.likelihood(0.0, 0.0) | {"status": "zero variance", "known": known, "sigma2": 0.0}
-
-    def cost(angles) -> float:
-        return -known.likelihood(math.sin(angles[0]), math.sin(angles[1]))["loglik"]
-
-    theta, stheta = _search(cost, start)
-    fit = known.likelihood(theta, stheta)
-    n, k, loglik = fit["n"], 4, fit["loglik"]
-    aic = -2 * loglik + 2 * k
-    return fit | {
-        "status": "ok", "known": known, "se": [fit["se_drift"], *_standard_errors(known, theta, stheta)], "aic": aic,
-        "aicc": aic + 2 * k * (k + 1) / max(n - k - 1, 1), "bic": -2 * loglik + k * math.log(n),
+        loglik = -0.5 * n * (np.log(2 * math.pi * variance) + 1) - np.log(factor[:n, 0]).sum(0)
+    return {"loglik": loglik, "drift": drift, "sigma2": variance, "errors": errors, "factor": factor, "se": np.sqrt(variance / (spans ** 2).sum(0))}
+
+
+NUMBERS = T.ArrayType(T.DoubleType())
+
+
+@F.pandas_udf(NUMBERS)
+def _logliks(t: pd.Series, y: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series([likelihood(*row)["loglik"] if row[0] is not None else None for row in zip(t, y, a, b)], dtype=object)
+
+
+_logliks = _logliks.asNondeterministic()  # or the optimizer would copy the calls into each use
+
+BOUNDS = T.StructType([T.StructField(c, T.DoubleType()) for c in ("mean", "lower", "upper")])
+DETAILS = T.StructType(
+    [T.StructField(c, T.DoubleType()) for c in ("drift", "se_drift", "sigma2", "loglik")]
+    + [T.StructField(c, NUMBERS) for c in ("white", "resid")] + [T.StructField("ahead", T.ArrayType(BOUNDS))]
+)
+
+
+@F.pandas_udf(DETAILS)
+def _details(t: pd.Series, y: pd.Series, a: pd.Series, b: pd.Series, ahead: pd.Series) -> pd.DataFrame:
+    """One series at its best pair: errors of each known month after the first, and forecasts."""
+    rows = []
+    for months, values, one, two, steps in zip(t, y, a, b, ahead):
+        if months is None:
+            rows.append([None] * 7)
+            continue
+        steps = int(steps)
+        fit = likelihood(months, values, np.array([one]), np.array([two]), steps)
+        n, factor, white = len(values) - 1, fit["factor"][..., 0], fit["errors"][:, 0]
+        known = np.concatenate([np.zeros(WIDTH), white, np.zeros(steps)])  # future errors are expected to be 0
+        level, own, found = values[-1], np.zeros(steps), []
+        for i in range(steps):
+            row = factor[n + i]
+            level += fit["drift"][0] + row[1:] @ known[n + i + 1: n + i + WIDTH][::-1]
+            # What each future error up to this month adds to the level.
+            near = min(i + 1, WIDTH)
+            own[i + 1 - near: i + 1] += row[:near][::-1]
+            half = Z95 * math.sqrt(fit["sigma2"][0] * (own ** 2).sum())
+            found.append({c: math.exp(level + k * half) for k, c in zip((0, -1, 1), BOUNDS.names)})
+        rows.append([fit["drift"][0], fit["se"][0], fit["sigma2"][0], fit["loglik"][0], white, white * factor[:n, 0], found])
+    return pd.DataFrame(rows, columns=DETAILS.names)
+
+
+def _grid(u: Column, v: Column, step: float) -> Column:
+    side = 2 * HALF + 1
+    return F.transform(F.sequence(F.lit(0), F.lit(side * side - 1)), lambda i: F.struct(
+        (u + (F.floor(i / side) - HALF) * step).alias("u"), (v + (i % side - HALF) * step).alias("v")
+    ))
+
+
+def _slopes(found: str, h: float) -> dict[str, Column]:
+    """Slopes and curvatures of minus the log-likelihood, from its values ``found`` for ``NEAR`` with steps ``h``."""
+    at = {m: -F.get(found, F.lit(i)) for i, m in enumerate(NEAR)}
+    slopes = {
+        "_a": (at[1, 0] - at[-1, 0]) / (2 * h), "_b": (at[0, 1] - at[0, -1]) / (2 * h),
+        "_aa": (at[1, 0] - 2 * at[0, 0] + at[-1, 0]) / h ** 2, "_bb": (at[0, 1] - 2 * at[0, 0] + at[0, -1]) / h ** 2,
+        "_ab": (at[1, 1] - at[1, -1] - at[-1, 1] + at[-1, -1]) / (4 * h ** 2),
     }
+    return slopes | {"_size": slopes["_aa"] * slopes["_bb"] - slopes["_ab"] * slopes["_ab"]}
+
 
+def fit_seasonal(series: DataFrame, ahead: Column | int = 0) -> DataFrame:
+    """Fit every row of ``series``: its months' numbers ``t`` (ascending, gaps allowed) and log values ``y``.
 
-def _standard_errors(known: KnownMonths, theta: float, stheta: float, h: float = 1e-3) -> list[float | None]:
-    """Standard errors of a and b from the curvature of the likelihood; none at the edge of the range."""
-    if max(abs(theta), abs(stheta)) > 1 - 2 * h:
-        return [None, None]
-
-    def at(i: int, j: int) -> float:
-        return -known.likelihood(theta + i * h, stheta + j * h)["loglik"]
-
-    mid, cross = at(0, 0), (at(1, 1) - at(1, -1) - at(-1, 1) + at(-1, -1)) / 4
-    curvature = np.array([[at(1, 0) - 2 * mid + at(-1, 0), cross], [cross, at(0, 1) - 2 * mid + at(0, -1)]]) / h ** 2
-    if np.linalg.eigvalsh(curvature)[0] <= 0:
-        return [None, None]
-    return [math.sqrt(v) for v in np.diagonal(np.linalg.inv(curvature))]
-
-
-def forecast(fit: dict, h: int = 12, z: float = Z95) -> list[tuple[int, float, float, float]]:
-    """(step, mean, lower, upper) on the original scale for 1 to ``h`` months after the last known one."""
-    known = fit["known"]
-    gamma = known.autocovariance(fit["ma1"], fit["sma1"])
-    ahead, past = np.arange(known.n_changes, known.n_changes + h), np.arange(known.n_changes)
-    far = len(gamma) - 1
-    with_past = np.add.reduceat(gamma[np.minimum(ahead[:, None] - past, far)], known.first_change, 1).cumsum(0)
-    own = np.diagonal(gamma[np.minimum(np.abs(ahead[:, None] - ahead), far)].cumsum(0).cumsum(1))
-    weights = np.linalg.solve(fit["factor"], with_past.T)
-    level = known.last + fit["drift"] * np.arange(1, h + 1) + weights.T @ fit["white"]
-    half = z * np.sqrt(fit["sigma2"] * np.maximum(own - (weights ** 2).sum(0), 0.0))
-    return [(i + 1, math.exp(m), math.exp(m - d), math.exp(m + d)) for i, (m, d) in enumerate(zip(level, half))]
-
-
-def inverse_roots(theta: float, stheta: float, period: int = 12) -> list[tuple[str, float, float]]:
-    """Inverse MA roots as (kind, real, imaginary): -theta, and the s-th roots of -Theta."""
-    roots = [("ma", -theta, 0.0)]
-    if stheta != 0:
-        r = abs(stheta) ** (1.0 / period)
-        base = math.pi if stheta > 0 else 0.0
-        for j in range(period):
-            ang = (base + 2 * math.pi * j) / period
-            roots.append(("sma", r * math.cos(ang), r * math.sin(ang)))
-    return roots
-
-
-def accuracy_measures(actual: np.ndarray, fitted: np.ndarray, t: np.ndarray, period: int = 12) -> dict:
-    """ME, RMSE, MAE, MPE, MAPE, seasonal MASE and lag-1 error autocorrelation. Months that lie
-    ``period`` or one apart are matched by their number ``t``, so a gap pairs no other months."""
-    a, f = np.asarray(actual, float), np.asarray(fitted, float)
-    err = a - f
-    values, centred = np.full((2, int(t[-1] - t[0]) + 1), np.nan)
-    values[t - t[0]], centred[t - t[0]] = a, err - err.mean()
-    seasonal = np.abs(values[period:] - values[:-period])
-    seasonal = seasonal[np.isfinite(seasonal)]
-    scale = float(seasonal.mean()) if len(seasonal) else 0.0
-    total = float(np.nansum(centred ** 2))
-    return {
-        "me": float(err.mean()), "rmse": float(math.sqrt(np.mean(err ** 2))), "mae": float(np.mean(np.abs(err))),
-        "mpe": float(np.mean(100 * err / a)), "mape": float(np.mean(np.abs(100 * err / a))),
-        "mase": float(np.mean(np.abs(err)) / scale) if scale > 0 else None,
-        "acf1": float(np.nansum(centred[1:] * centred[:-1]) / total) if total > 0 else None,
+    Adds ``status``, coefficients ``ma1`` and ``sma1``, and ``fit`` with drift, variance, likelihood, the
+    errors of each month after the first (``white`` independent, ``resid`` on the log scale) and the forecasts
+    of ``ahead`` months after the last. A series of fewer than 24 months, or with an unknown value, isn't
+    fitted: it has a status and nulls. A straight line has a drift and no variance.
+    """
+    usable = (F.size("t") >= 2 * PERIOD) & ~F.exists("y", lambda v: v.isNull() | F.isnan(v))
+    rows = series.withColumns({"_t": F.when(usable, F.col("t")), "_y": F.col("y"), "_u": F.lit(0.0), "_v": F.lit(0.0)})
+    # Angles, so that the coefficients stay within [-1, 1]. No pair of the grid lies on the edge, where the
+    # likelihood is level.
+    step = math.pi / (2 * HALF + 1)
+    for _ in range(GRIDS):
+        rows = rows.withColumn("_grid", _grid(F.col("_u"), F.col("_v"), step))
+        pairs = F.transform("_grid", lambda p: F.sin(p["u"])), F.transform("_grid", lambda p: F.sin(p["v"]))
+        rows = rows.withColumn("_found", _logliks("_t", "_y", *pairs))
+        best = F.array_max(F.zip_with("_found", "_grid", lambda x, p: F.struct(x.alias("x"), p["u"].alias("u"), p["v"].alias("v"))))
+        rows = rows.withColumn("_best", best).withColumns({"_u": F.col("_best.u"), "_v": F.col("_best.v")})
+        step *= 2 / HALF
+    rows = rows.drop("_grid", "_found", "_best")
+
+    slopes = _slopes("_found", 1e-3)
+    peak = (F.col("_size") > 0) & (F.col("_aa") > 0)
+    moves = {
+        "_u": F.when(peak, F.expr("(_b * _ab - _a * _bb) / _size")).otherwise(F.expr("try_divide(-_a, abs(_aa))")),
+        "_v": F.when(peak, F.expr("(_a * _ab - _b * _aa) / _size")).otherwise(F.expr("try_divide(-_b, abs(_bb))")),
     }
+    for climb in range(CLIMBS):
+        if climb % 3 == 0:
+            # Written every few calls, as each keeps a Python process of its own.
+            rows = cut_lineage(rows)
+        pairs = (F.array(*[F.sin(F.col(c) + 1e-3 * m[k]) for m in NEAR]) for k, c in enumerate(["_u", "_v"]))
+        rows = rows.withColumn("_found", _logliks("_t", "_y", *pairs)).withColumns(slopes)
+        rows = rows.withColumns({c: F.col(c) + F.greatest(F.lit(-0.2), F.least(F.lit(0.2), F.coalesce(m, F.lit(0.0)))) for c, m in moves.items()})
+        rows = rows.drop("_found", *slopes)
+    rows = rows.withColumns({"ma1": F.when(usable, F.sin("_u")), "sma1": F.when(usable, F.sin("_v"))})
+    steps = F.lit(ahead) if isinstance(ahead, int) else ahead
+    rows = rows.withColumn("fit", _details("_t", "_y", "ma1", "sma1", steps.cast("int")))
+    status = F.when(~usable, "too short or not finite").when(F.col("fit.sigma2") == 0, "zero variance").otherwise("ok")
+    return rows.withColumn("status", status).drop("_t", "_y", "_u", "_v")
+
+
+def coefficient_errors(fits: DataFrame, h: float = 1e-3) -> DataFrame:
+    """Add ``se_ma1`` and ``se_sma1``, from the curvature of the likelihood around the best pair; null at the
+    edge of the range and for series without a fit."""
+    inside = (F.col("status") == "ok") & (F.greatest(F.abs("ma1"), F.abs("sma1")) <= 1 - 2 * h)
+    pairs = (F.array(*[F.col(c) + h * m[k] for m in NEAR]) for k, c in enumerate(["ma1", "sma1"]))
+    near = fits.withColumn("_found", _logliks(F.when(inside, F.col("t")), "y", *pairs)).withColumns(_slopes("_found", h))
+    top = (F.col("_size") > 0) & (F.col("_aa") > 0)
+    errors = {"se_ma1": F.when(top, F.sqrt(F.expr("_bb / _size"))), "se_sma1": F.when(top, F.sqrt(F.expr("_aa / _size")))}
+    return near.withColumns(errors).drop("_found", *_slopes("_found", h))

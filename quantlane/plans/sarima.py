@@ -1,201 +1,127 @@
 """Seasonal model jobs on monthly exports: fit, forecast, residual checks, training accuracy, a
 rolling-origin back-test and scores on the 2018 holdout, both beside the naive forecast.
 
-Training rows are the loaded months before 2018; missing months stay unknown. Each series is one
-``applyInPandas`` group holding only its own months.
+Training rows are the loaded months before 2018; missing months stay unknown. A series' months are few,
+so they travel as one row of arrays, and so does every refit of a back-test.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quantlane.operators import forecast as S
-from quantlane.operators.diagnostics import forecast_accuracy
+from quantlane.operators.diagnostics import forecast_accuracy, ljung_box
+from quantlane.operators.forecast import PERIOD, Z95, coefficient_errors, fit_seasonal
 from quantlane.plans.exports import monthly_exports, training_months
-from quantlane.session import work_dir
-
-PERIOD = 12
-
-
-def _chi2_tail_even(q: float, dof: int) -> float:
-    h = q / 2.0
-    return min(1.0, sum(math.exp(-h + i * math.log(h) - math.lgamma(i + 1)) for i in range(dof // 2))) if q > 0 else 1.0
-
-
-def _ljung_box(x: np.ndarray, lag: int, dof: int) -> tuple[float | None, float | None]:
-    n = len(x)
-    if n <= lag + 1:
-        return None, None
-    c = x - x.mean()
-    den = c @ c
-    if den <= 0:
-        return None, None
-    q = n * (n + 2) * sum((c[:-k] @ c[k:] / den) ** 2 / (n - k) for k in range(1, lag + 1))
-    return float(q), _chi2_tail_even(float(q), dof)
+from quantlane.session import cut_lineage, work_dir
 
 
-def _months(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_months(spark, data_dir).select("series_id", "month", "t", F.ln("exports").alias("y"), "exports")
+def series_rows(months: DataFrame) -> DataFrame:
+    """One row for each series, with its ``months`` in order: number ``t``, ``month`` and ``exports``."""
+    return months.groupBy("series_id").agg(F.array_sort(F.collect_list(F.struct("t", "month", "exports"))).alias("months"))
 
 
-def _fit(months: pd.DataFrame, start: tuple[float, float] | None = None) -> dict:
-    return S.fit_sarima(months["y"].to_numpy(), months["t"].to_numpy(), PERIOD, start)
+def _fitted(rows: DataFrame, ahead: Column | int = 0) -> DataFrame:
+    """Fit the seasonal model to the ``months`` of every row. Rows are dealt anew, as each takes a while."""
+    dealt = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    arrays = {"t": F.col("months.t"), "y": F.transform("months", lambda m: F.ln(m.exports))}
+    return cut_lineage(fit_seasonal(dealt.withColumns(arrays), ahead))
 
 
-FIT_SCHEMA = (
-    "series_id string, status string, n_obs int, drift double, ma1 double, sma1 double, se_drift double, "
-    "se_ma1 double, se_sma1 double, sigma2 double, loglik double, aic double, aicc double, bic double"
-)
+def _training_fits(spark: SparkSession, data_dir: str, ahead: int = 0) -> DataFrame:
+    return _fitted(series_rows(training_months(spark, data_dir)), ahead)
 
 
 def sarima_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        fit = _fit(pdf.sort_values("month"))
-        row = {"series_id": pdf["series_id"].iloc[0], "status": fit["status"]}
-        if fit["status"] == "ok":
-            row.update(
-                n_obs=fit["n"], drift=fit["drift"], ma1=fit["ma1"], sma1=fit["sma1"], se_drift=fit["se"][0],
-                se_ma1=fit["se"][1], se_sma1=fit["se"][2], sigma2=fit["sigma2"], loglik=fit["loglik"],
-                aic=fit["aic"], aicc=fit["aicc"], bic=fit["bic"],
-            )
-        return pd.DataFrame([row], columns=[c.split(" ")[0] for c in FIT_SCHEMA.split(", ")])
-
-    return _months(spark, data_dir).groupBy("series_id").applyInPandas(run, FIT_SCHEMA)
+    """Coefficients, standard errors and criteria of every series; nulls and a status without a fit."""
+    fits = coefficient_errors(_training_fits(spark, data_dir))
+    n, loglik, k = F.size("t") - 1, F.col("fit.loglik"), 4
+    aic = -2 * loglik + 2 * k
+    found = {
+        "n_obs": n, "drift": F.col("fit.drift"), "ma1": F.col("ma1"), "sma1": F.col("sma1"), "se_drift": F.col("fit.se_drift"),
+        "se_ma1": F.col("se_ma1"), "se_sma1": F.col("se_sma1"), "sigma2": F.col("fit.sigma2"), "loglik": loglik, "aic": aic,
+        "aicc": aic + 2 * k * (k + 1) / F.greatest(n - k - 1, F.lit(1)), "bic": -2 * loglik + k * F.ln(n),
+    }
+    return fits.select("series_id", "status", *[F.when(F.col("status") == "ok", c).alias(name) for name, c in found.items()])
 
 
 def sarima_forecast(spark: SparkSession, data_dir: str, h: int = 12) -> DataFrame:
     """Forecasts for horizons 1..h after the last training month, with 95% bounds."""
+    fits = _training_fits(spark, data_dir, h).filter("status = 'ok'")
+    steps = fits.select("series_id", F.try_element_at("months.month", F.lit(-1)).alias("last"), F.posexplode("fit.ahead").alias("i", "f"))
+    return steps.select("series_id", (F.col("i") + 1).alias("h"), F.add_months("last", F.col("i") + 1).alias("month"), "f.*")
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("month")
-        fit = _fit(pdf)
-        if fit["status"] != "ok":
-            return pd.DataFrame(columns=["series_id", "h", "month", "mean", "lower", "upper"])
-        last = pd.Timestamp(pdf["month"].iloc[-1])
-        rows = []
-        for step, mean, lo, hi in S.forecast(fit, h):
-            rows.append((pdf["series_id"].iloc[0], step, (last + pd.DateOffset(months=step)).date(), mean, lo, hi))
-        return pd.DataFrame(rows, columns=["series_id", "h", "month", "mean", "lower", "upper"])
 
-    schema = "series_id string, h int, month date, mean double, lower double, upper double"
-    return _months(spark, data_dir).groupBy("series_id").applyInPandas(run, schema)
+def _residuals(fits: DataFrame) -> DataFrame:
+    """Each month after the first of the fitted series, with its error on the log scale and the fitted value."""
+    months = F.arrays_zip(F.slice("months", 2, F.size("months") - 1).alias("m"), F.col("fit.resid").alias("residual"), F.col("fit.white").alias("white"))
+    rows = fits.filter("status = 'ok'").select("series_id", "ma1", "sma1", F.explode(months).alias("e"))
+    rows = rows.select("series_id", "ma1", "sma1", "e.m.*", "e.residual", "e.white")
+    return rows.withColumn("fitted", F.exp(F.ln("exports") - F.col("residual")))
 
 
 def sarima_residual_check(spark: SparkSession, data_dir: str, lag: int = 24) -> DataFrame:
     """Per series and month: one-step fitted value and log residual, with the series' Ljung-Box
     test of residuals (lag 24, two fitted MA terms), invertibility and largest inverse root."""
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("month").reset_index(drop=True)
-        y = pdf["y"].to_numpy()
-        fit = _fit(pdf)
-        cols = ["series_id", "month", "fitted", "residual", "lb_stat", "lb_p_value", "invertible", "max_inverse_root"]
-        if fit["status"] != "ok":
-            return pd.DataFrame(columns=cols)
-        e = fit["resid"]
-        q, p = _ljung_box(fit["white"], lag, lag - 2)
-        roots = S.inverse_roots(fit["ma1"], fit["sma1"], PERIOD)
-        mod = max(math.hypot(r, i) for _, r, i in roots)
-        return pd.DataFrame(
-            {
-                "series_id": pdf["series_id"].iloc[0],
-                "month": pdf["month"].iloc[1:].to_numpy(),
-                "fitted": np.exp(y[1:] - e),
-                "residual": e,
-                "lb_stat": q,
-                "lb_p_value": p,
-                "invertible": mod < 1.0,
-                "max_inverse_root": mod,
-            }
-        )
-
-    schema = (
-        "series_id string, month date, fitted double, residual double, lb_stat double, lb_p_value double, "
-        "invertible boolean, max_inverse_root double"
+    rows = _residuals(_training_fits(spark, data_dir))
+    tests = ljung_box(rows, "series_id", "month", "white", lag, dof=lag - 2)
+    tests = tests.select("series_id", F.col("q_stat").alias("lb_stat"), F.col("p_value").alias("lb_p_value"))
+    # The yearly term has as many roots as months, all of the same size.
+    largest = F.greatest(F.abs("ma1"), F.pow(F.abs("sma1"), 1 / PERIOD))
+    return rows.join(tests, "series_id", "left").select(
+        "series_id", "month", "fitted", "residual", "lb_stat", "lb_p_value",
+        (largest < 1).alias("invertible"), largest.alias("max_inverse_root"),
     )
-    return _months(spark, data_dir).groupBy("series_id").applyInPandas(run, schema)
 
 
-def training_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In-sample accuracy of the fitted model on the original scale."""
+def accuracy_measures(rows: DataFrame) -> DataFrame:
+    """ME, RMSE, MAE, MPE, MAPE, seasonal MASE and lag-1 error autocorrelation of ``exports`` against ``fitted``.
+
+    Months a year or a month apart are matched by their number ``t``, so a gap pairs no other months.
+    """
+    by_month, series = Window.partitionBy("series_id").orderBy("t"), Window.partitionBy("series_id")
+    error = F.col("exports") - F.col("fitted")
+    rows = rows.withColumn("error", error).withColumns({
+        "off": F.col("error") - F.avg("error").over(series),
+        "year_ago": F.max("exports").over(by_month.rangeBetween(-PERIOD, -PERIOD)),
+    })
+    rows = rows.withColumn("before", F.max("off").over(by_month.rangeBetween(-1, -1)))
+    share = 100 * F.try_divide("error", "exports")
+    return rows.groupBy("series_id").agg(
+        F.avg("error").alias("me"), F.sqrt(F.avg(F.pow("error", 2))).alias("rmse"), F.avg(F.abs("error")).alias("mae"),
+        F.avg(share).alias("mpe"), F.avg(F.abs(share)).alias("mape"),
+        F.try_divide(F.avg(F.abs("error")), F.avg(F.abs(F.col("exports") - F.col("year_ago")))).alias("mase"),
+        F.try_divide(F.coalesce(F.sum(F.col("off") * F.col("before")), F.lit(0.0)), F.sum(F.pow("off", 2))).alias("acf1"),
+    )
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("month")
-        y = pdf["y"].to_numpy()
-        fit = _fit(pdf)
-        keys = ["me", "rmse", "mae", "mpe", "mape", "mase", "acf1"]
-        if fit["status"] != "ok":
-            return pd.DataFrame([{"series_id": pdf["series_id"].iloc[0], **{k: None for k in keys}}])
-        actual = pdf["exports"].to_numpy()[1:]
-        fitted = np.exp(y[1:] - fit["resid"])
-        m = S.accuracy_measures(actual, fitted, pdf["t"].to_numpy()[1:], PERIOD)
-        return pd.DataFrame([{"series_id": pdf["series_id"].iloc[0], **m}])
 
-    schema = "series_id string, me double, rmse double, mae double, mpe double, mape double, mase double, acf1 double"
-    return _months(spark, data_dir).groupBy("series_id").applyInPandas(run, schema)
+def training_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-sample accuracy of the fitted model on the original scale; nulls for a series without a fit."""
+    fits = _training_fits(spark, data_dir)
+    return fits.select("series_id").join(accuracy_measures(_residuals(fits)), "series_id", "left")
 
 
-def backtest_forecasts(spark: SparkSession, data_dir: str, n_targets: int = 60, tasks: int = 12) -> DataFrame:
+def backtest_forecasts(spark: SparkSession, data_dir: str, n_targets: int = 60) -> DataFrame:
     """For each of the last ``n_targets`` training months, the forecast of the model refitted on all
-    earlier months (an expanding window) and the naive forecast, from the month present before it. The
-    refits of a series are dealt to ``tasks`` groups, each with a copy of its months."""
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("month").reset_index(drop=True)
-        rows = []
-        start = None
-        for i in range(max(len(pdf) - n_targets, 2 * PERIOD) + int(pdf["task"][0]), len(pdf), tasks):
-            fit = _fit(pdf[:i], start)
-            mean = lo = hi = None
-            if fit["status"] == "ok":
-                start = (fit["ma1"], fit["sma1"])
-                _, mean, lo, hi = S.forecast(fit, int(pdf["t"][i] - pdf["t"][i - 1]))[-1]
-            rows.append((pdf["series_id"][i], pdf["month"][i], pdf["exports"][i], mean, lo, hi, pdf["exports"][i - 1]))
-        return pd.DataFrame(rows, columns=["series_id", "month", "actual", "sarima", "lower", "upper", "naive"])
-
-    schema = "series_id string, month date, actual double, sarima double, lower double, upper double, naive double"
-    copies = _months(spark, data_dir).withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
-    # A given number of partitions keeps Spark from merging these small but slow groups into one task.
-    copies = copies.repartition(spark.sparkContext.defaultParallelism, "series_id", "task")
-    return copies.groupBy("series_id", "task").applyInPandas(run, schema)
+    earlier months (an expanding window) and the naive forecast, from the month present before it."""
+    rows = series_rows(training_months(spark, data_dir)).withColumn("n", F.size("months"))
+    first = F.greatest(F.col("n") - n_targets, F.lit(2 * PERIOD))
+    origins = rows.filter(F.col("n") > first).withColumn("i", F.explode(F.sequence(first, F.col("n") - 1)))
+    origins = origins.select("series_id", F.get("months", "i").alias("target"), F.slice("months", F.lit(1), F.col("i")).alias("months"))
+    last = F.try_element_at("months", F.lit(-1))
+    fits = _fitted(origins, F.col("target.t") - last["t"])
+    ahead = F.when(F.col("status") == "ok", F.try_element_at("fit.ahead", F.lit(-1)))
+    return fits.select(
+        "series_id", "target.month", F.col("target.exports").alias("actual"), ahead["mean"].alias("sarima"),
+        ahead["lower"].alias("lower"), ahead["upper"].alias("upper"), last["exports"].alias("naive"),
+    )
 
 
 def export_forecast_backtest(spark: SparkSession, data_dir: str, n_targets: int = 60) -> DataFrame:
     """Per series and model ('sarima', 'naive'): matched targets, SSE, SST, RMSE, R-squared. Both
     models are scored on the months for which the seasonal model has a forecast."""
     fc = backtest_forecasts(spark, data_dir, n_targets).filter(F.col("sarima").isNotNull())
-    long = fc.select(
-        "series_id", "actual",
-        F.explode(F.array(
-            F.struct(F.lit("sarima").alias("model"), F.col("sarima").alias("forecast")),
-            F.struct(F.lit("naive").alias("model"), F.col("naive").alias("forecast")),
-        )).alias("m"),
-    ).select("series_id", "actual", "m.model", "m.forecast")
-    return forecast_accuracy(long, ["series_id", "model"])
-
-
-FORECAST_SCHEMA = (
-    "series_id string, plan string, method string, month date, actual double, forecast double, lower double, upper double"
-)
-
-
-def _seasonal_ahead(known: pd.DataFrame, steps: int) -> list[tuple]:
-    fit = _fit(known)
-    return [f[1:] for f in S.forecast(fit, steps)] if "known" in fit else [(None, None, None)] * steps
-
-
-def _naive_ahead(known: pd.DataFrame, steps: int) -> list[tuple]:
-    """The last known value, with bounds from the changes between the months present."""
-    if known.empty:
-        return [(None, None, None)] * steps
-    last = known["exports"].iloc[-1]
-    half = S.Z95 * np.sqrt(np.arange(1, steps + 1) * (known["exports"].diff() ** 2).mean())
-    return [(last, last - d, last + d) for d in half]
+    return forecast_accuracy(fc.unpivot(["series_id", "actual"], ["sarima", "naive"], "model", "forecast"), ["series_id", "model"])
 
 
 def holdout_forecasts(months: DataFrame, year: int = 2018, rolling_since: int = 2013) -> DataFrame:
@@ -204,29 +130,30 @@ def holdout_forecasts(months: DataFrame, year: int = 2018, rolling_since: int =
     Plan 'year' forecasts every month from those before the year, plan 'rolling' each month from all
     earlier ones since January of ``rolling_since``. A method that cannot forecast gives nulls.
     """
-    first, since = pd.Timestamp(year, 1, 1), pd.Timestamp(rolling_since, 1, 1)
-    methods = {"seasonal": _seasonal_ahead, "naive": _naive_ahead}
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.assign(date=pd.to_datetime(pdf["month"])).sort_values("date")
-        targets = pdf[(pdf["date"] >= first) & (pdf["date"] < first + pd.DateOffset(years=1))]
-        rows = []
-
-        def add(plan: str, known: pd.DataFrame, wanted: pd.DataFrame) -> None:
-            last = known["t"].iloc[-1] if len(known) else wanted["t"].iloc[0] - 1
-            for method, ahead in methods.items():
-                found = ahead(known, int(wanted["t"].iloc[-1] - last))
-                for row in wanted.itertuples():
-                    rows.append((row.series_id, plan, method, row.month, row.exports, *found[row.t - last - 1]))
-
-        if len(targets):
-            add("year", pdf[pdf["date"] < first], targets)
-        for i in range(len(targets)):
-            target = targets[i:i + 1]
-            add("rolling", pdf[(pdf["date"] >= since) & (pdf["date"] < target["date"].iloc[0])], target)
-        return pd.DataFrame(rows, columns=[c.split(" ")[0] for c in FORECAST_SCHEMA.split(", ")])
-
-    return months.withColumn("y", F.ln("exports")).groupBy("series_id").applyInPandas(run, FORECAST_SCHEMA)
+    start, since = F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.make_date(F.lit(rolling_since), F.lit(1), F.lit(1))
+    rows = series_rows(months).withColumn("wanted", F.filter("months", lambda m: F.year(m.month) == year)).filter(F.size("wanted") > 0)
+    whole = rows.select("series_id", F.lit("year").alias("plan"), "wanted", F.filter("months", lambda m: m.month < start).alias("months"))
+    each = rows.withColumn("target", F.explode("wanted")).select(
+        "series_id", F.lit("rolling").alias("plan"), F.array("target").alias("wanted"),
+        F.filter("months", lambda m: (m.month >= since) & (m.month < F.col("target.month"))).alias("months"),
+    )
+    last = F.try_element_at("months", F.lit(-1))
+    fits = _fitted(whole.unionByName(each), F.try_element_at("wanted", F.lit(-1))["t"] - last["t"])
+
+    # The naive forecast is the last value, with bounds from the changes between the months present.
+    values, n = F.col("months.exports"), F.size("months")
+    squares = F.zip_with(F.slice(values, 2, F.greatest(n - 1, F.lit(0))), F.slice(values, F.lit(1), F.greatest(n - 1, F.lit(0))), lambda b, a: F.pow(b - a, 2))
+    spread = F.try_divide(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x), n - 1)
+    targets = fits.select("series_id", "plan", "fit", last.alias("last"), F.when(n > 1, spread).alias("spread"), F.explode("wanted").alias("w"))
+    step = F.col("w.t") - F.col("last.t")
+    half, level = Z95 * F.sqrt(step * F.col("spread")), F.col("last.exports")
+    seasonal = F.get("fit.ahead", step - 1)
+    methods = F.array(
+        F.struct(F.lit("seasonal").alias("method"), *[seasonal[c].alias(c) for c in ("mean", "lower", "upper")]),
+        F.struct(F.lit("naive").alias("method"), level.alias("mean"), (level - half).alias("lower"), (level + half).alias("upper")),
+    )
+    found = targets.select("series_id", "plan", F.col("w.month").alias("month"), F.col("w.exports").alias("actual"), F.explode(methods).alias("f"))
+    return found.select("series_id", "plan", "f.method", "month", "actual", F.col("f.mean").alias("forecast"), "f.lower", "f.upper")
 
 
 def seasonal_holdout_scores(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -2,11 +2,12 @@ import datetime
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from quantlane.operators import forecast as S
 from quantlane.operators.diagnostics import forecast_accuracy
-from quantlane.plans.sarima import holdout_forecasts
+from quantlane.plans.sarima import accuracy_measures, holdout_forecasts
 
 
 def _planted(rng, n=504, drift=0.006, theta=-0.4, stheta=0.3, sigma=0.07):
@@ -15,39 +16,49 @@ def _planted(rng, n=504, drift=0.006, theta=-0.4, stheta=0.3, sigma=0.07):
     return np.log(1000.0) + np.concatenate([[0.0], np.cumsum(w)])
 
 
-def test_recovers_planted_parameters_on_average():
+def fits(spark, series, ahead=0):
+    """Fit each of ``series``, given as (month numbers, log values), in order."""
+    rows = [(i, [int(v) for v in t], [float(v) for v in y]) for i, (t, y) in enumerate(series)]
+    df = spark.createDataFrame(rows, "i int, t array<int>, y array<double>").repartition(8)
+    return S.fit_seasonal(df, ahead).orderBy("i").collect()
+
+
+def test_recovers_planted_parameters_on_average(spark):
     rng = np.random.default_rng(0)
-    fits = [S.fit_sarima(_planted(rng)) for _ in range(8)]
-    assert all(f["status"] == "ok" for f in fits)
-    assert np.mean([f["ma1"] for f in fits]) == pytest.approx(-0.4, abs=0.06)
-    assert np.mean([f["sma1"] for f in fits]) == pytest.approx(0.3, abs=0.06)
-    assert np.mean([f["drift"] for f in fits]) == pytest.approx(0.006, abs=0.002)
-    assert math.sqrt(np.mean([f["sigma2"] for f in fits])) == pytest.approx(0.07, abs=0.01)
+    found = fits(spark, [(range(len(y)), y) for y in (_planted(rng) for _ in range(8))])
+    assert all(f.status == "ok" for f in found)
+    assert np.mean([f.ma1 for f in found]) == pytest.approx(-0.4, abs=0.06)
+    assert np.mean([f.sma1 for f in found]) == pytest.approx(0.3, abs=0.06)
+    assert np.mean([f.fit.drift for f in found]) == pytest.approx(0.006, abs=0.002)
+    assert math.sqrt(np.mean([f.fit.sigma2 for f in found])) == pytest.approx(0.07, abs=0.01)
 
 
-def test_one_step_bounds_cover_about_95_percent():
+def test_one_step_bounds_cover_about_95_percent(spark):
     rng = np.random.default_rng(1)
-    hits = total = 0
-    for _ in range(6):
-        y = _planted(rng, n=300)
-        start = None
-        for t in range(260, 300):
-            fit = S.fit_sarima(y[:t], start=start)
-            start = fit["ma1"], fit["sma1"]
-            _, _, lo, hi = S.forecast(fit, 1)[0]
-            hits += lo <= math.exp(y[t]) <= hi
-            total += 1
-    assert 0.88 <= hits / total <= 0.995
-
-
-def test_missing_months_leave_estimates_and_forecasts_close():
+    series = [_planted(rng, n=200) for _ in range(6)]
+    found = fits(spark, [(range(t), y[:t]) for y in series for t in range(160, 200)], ahead=1)
+    actual = [math.exp(y[t]) for y in series for t in range(160, 200)]
+    hits = sum(f.fit.ahead[0].lower <= a <= f.fit.ahead[0].upper for f, a in zip(found, actual))
+    assert 0.88 <= hits / len(actual) <= 0.995
+
+
+def test_missing_months_leave_estimates_and_forecasts_close(spark):
     y = _planted(np.random.default_rng(2), n=300)
     t = np.delete(np.arange(len(y)), [40, 41, 100, 177, 290])
-    whole, gaps = S.fit_sarima(y), S.fit_sarima(y[t], t)
-    for name in ["drift", "ma1", "sma1", "sigma2"]:
+    whole, gaps = fits(spark, [(range(len(y)), y), (t, y[t])], ahead=12)
+    for name in ["ma1", "sma1"]:
         assert gaps[name] == pytest.approx(whole[name], abs=0.05)
-    for a, b in zip(S.forecast(whole), S.forecast(gaps)):
-        assert b == pytest.approx(a, rel=0.05)
+    for name in ["drift", "sigma2"]:
+        assert gaps.fit[name] == pytest.approx(whole.fit[name], abs=0.05)
+    for a, b in zip(whole.fit.ahead, gaps.fit.ahead):
+        assert tuple(b) == pytest.approx(tuple(a), rel=0.05)
+
+
+def test_no_pair_near_the_best_is_more_likely(spark):
+    y = _planted(np.random.default_rng(4), n=70, stheta=0.9)
+    best = fits(spark, [(range(len(y)), y)])[0]
+    a, b = (g.ravel() for g in np.meshgrid(np.linspace(-1, 1, 201), np.linspace(-1, 1, 201)))
+    assert best.fit.loglik >= S.likelihood(np.arange(len(y)), y, a, b)["loglik"].max()
 
 
 def test_likelihood_and_forecast_match_the_normal_density():
@@ -55,7 +66,7 @@ def test_likelihood_and_forecast_match_the_normal_density():
     rng = np.random.default_rng(3)
     t = np.delete(np.arange(40), [5, 20, 21])
     z = _planted(rng, n=40)[t]
-    a, b, h = -0.5, 0.4, 3
+    a, b, h = -0.5, 0.4, 15
     weights = np.zeros((40 + h, 40 + h + 13))  # levels as sums of errors
     for i in range(1, 40 + h):
         weights[i] = weights[i - 1]
@@ -63,8 +74,7 @@ def test_likelihood_and_forecast_match_the_normal_density():
             weights[i, i + 13 - lag] += w
     cov = weights @ weights.T
     rows = t[1:]
-    known = S.KnownMonths(z, t, 12)
-    got = known.likelihood(a, b)
+    got = S._details.func(*[pd.Series([v]) for v in (t, z, a, b, h)]).iloc[0]
     off = z[1:] - z[0] - got["drift"] * rows
     s = got["sigma2"] * cov[np.ix_(rows, rows)]
     density = -0.5 * (off @ np.linalg.solve(s, off) + np.linalg.slogdet(2 * math.pi * s)[1])
@@ -73,21 +83,30 @@ def test_likelihood_and_forecast_match_the_normal_density():
     weight = np.linalg.solve(cov[np.ix_(rows, rows)], cov[np.ix_(rows, ahead)])
     expected = z[0] + got["drift"] * ahead + off @ weight
     spread = np.sqrt(got["sigma2"] * np.diagonal(cov[np.ix_(ahead, ahead)] - cov[np.ix_(ahead, rows)] @ weight))
-    found = np.log([f[1:] for f in S.forecast(got | {"known": known}, h)])
+    found = np.log([[f["mean"], f["upper"]] for f in got["ahead"]])
     assert found[:, 0] == pytest.approx(expected)
-    assert found[:, 2] - found[:, 0] == pytest.approx(S.Z95 * spread)
-
-
-def test_short_and_constant_series_report_status():
-    assert S.fit_sarima(np.log(np.arange(1, 10.0)))["status"] != "ok"
-    flat = S.fit_sarima(np.zeros(60))
-    assert flat["status"] == "zero variance"
-
-
-def test_inverse_roots():
-    roots = S.inverse_roots(-0.4, 0.3)
-    assert len(roots) == 13
-    assert max(math.hypot(r, i) for _, r, i in roots) == pytest.approx(0.3 ** (1 / 12))
+    assert found[:, 1] - found[:, 0] == pytest.approx(S.Z95 * spread)
+
+
+def test_short_and_constant_series_report_status(spark):
+    short, flat, unknown = fits(spark, [(range(9), np.log(np.arange(1, 10.0))), (range(60), np.zeros(60)), (range(60), [math.nan] * 60)], 2)
+    assert short.status == unknown.status == "too short or not finite" and short.fit.ahead is None and short.ma1 is None
+    assert flat.status == "zero variance" and [f.mean for f in flat.fit.ahead] == [1.0, 1.0]
+
+
+def test_accuracy_measures_match_months_by_number(spark):
+    actual = {t: 100.0 + 7 * (t % 12) + t for t in range(30) if t != 14}
+    fitted = {t: v - (-1) ** t * 2 - 0.5 for t, v in actual.items()}
+    rows = [("s", t, actual[t], fitted[t]) for t in actual]
+    got = accuracy_measures(spark.createDataFrame(rows, "series_id string, t int, exports double, fitted double")).first()
+    e = {t: actual[t] - fitted[t] for t in actual}
+    mean = np.mean(list(e.values()))
+    assert got.me == pytest.approx(mean) and got.mae == pytest.approx(np.mean(np.abs(list(e.values()))))
+    assert got.rmse == pytest.approx(math.sqrt(np.mean(np.square(list(e.values())))))
+    assert got.mpe == pytest.approx(np.mean([100 * e[t] / actual[t] for t in e]))
+    assert got.mase == pytest.approx(got.mae / np.mean([abs(actual[t] - actual[t - 12]) for t in e if t - 12 in e]))
+    pairs = sum((e[t] - mean) * (e[t - 1] - mean) for t in e if t - 1 in e)
+    assert got.acf1 == pytest.approx(pairs / sum((v - mean) ** 2 for v in e.values()))
 
 
 def test_holdout_scores_use_only_earlier_months(spark):
