@@ -8,7 +8,8 @@ variance follow in closed form.
 That leaves a search over a and b in [-1, 1], which runs in Spark's columns: each row carries one series,
 gets a grid of coefficients, keeps the best pair and narrows the grid around it. Only the likelihoods of a
 grid are computed in Python, for all its pairs together. A row is one fit, so the refits of a back-test
-are rows like any others.
+are rows like any others. The errors up to a month do not depend on later months, so rows that begin with the
+same months share them if they are in one batch.
 """
 
 from __future__ import annotations
@@ -31,10 +32,12 @@ Z95 = 1.959964  # two-sided 95% normal quantile
 HALF, GRIDS, CLIMBS = 8, 2, 5
 # A pair and its eight neighbours, in steps.
 NEAR = [(i, j) for i in (-1, 0, 1) for j in (-1, 0, 1)]
+# Coefficient pairs, or rows, that are computed together; this bounds the memory of a task.
+TOGETHER = 512
 
 
-def change_factor(t: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Cholesky factor of the changes between the months ``t`` for unit error variance, as
+def change_covariance(t: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Covariance of the changes between the months ``t`` for unit error variance, as
     [change, how many changes back, coefficient pair]."""
     ma = np.zeros((WIDTH, len(a)))
     ma[0], ma[1], ma[PERIOD], ma[PERIOD + 1] = 1.0, a, b, a * b
@@ -45,11 +48,16 @@ def change_factor(t: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     auto[:WIDTH] = [(ma[: WIDTH - k] * ma[k:]).sum(0) for k in range(WIDTH)]
     over = np.concatenate([np.zeros((1, len(a))), np.cumsum(2 * np.cumsum(auto, 0) - auto[0], 0)])
 
-    factor = np.zeros((n, WIDTH, len(a)))
+    found = np.zeros((n, WIDTH, len(a)))
     for back in range(min(WIDTH, n)):
         i = np.arange(back, n)
         j = i - back
-        factor[back:, back] = (over[t[i + 1] - t[j]] + over[abs(t[i] - t[j + 1])] - over[t[i + 1] - t[j + 1]] - over[t[i] - t[j]]) / 2
+        found[back:, back] = (over[t[i + 1] - t[j]] + over[abs(t[i] - t[j + 1])] - over[t[i + 1] - t[j + 1]] - over[t[i] - t[j]]) / 2
+    return found
+
+
+def cholesky(factor: np.ndarray) -> np.ndarray:
+    """Turn covariances of changes into their Cholesky factor, in place."""
     for i, row in enumerate(factor):
         for back in range(min(i, WIDTH - 1), 0, -1):
             other = factor[i - back]
@@ -66,12 +74,16 @@ def whiten(factor: np.ndarray, x: np.ndarray) -> np.ndarray:
     return errors[WIDTH - 1:]
 
 
-def likelihood(t: np.ndarray, y: np.ndarray, a: np.ndarray, b: np.ndarray, ahead: int = 0) -> dict[str, np.ndarray]:
-    """The log-likelihood of each pair at its best drift and variance, and what it is made of. ``factor`` also
-    covers ``ahead`` months after the last one."""
-    factor = change_factor(np.concatenate([t, t[-1] + np.arange(1, ahead + 1)]), a, b)
+def whitened(factor: np.ndarray, t: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Independent errors behind the changes of ``y`` and behind their lengths, and the logarithms of their scales."""
+    return whiten(factor, np.diff(y)), whiten(factor, np.diff(t).astype(float)), np.log(factor[: len(y) - 1, 0])
+
+
+def likelihood(t: np.ndarray, y: np.ndarray, a: np.ndarray, b: np.ndarray, errors: tuple | None = None) -> dict[str, np.ndarray]:
+    """The log-likelihood of each pair at its best drift and variance, and what it is made of. ``errors`` are those
+    of ``whitened``, if known; they may go on after the last month."""
     change, span, n = np.diff(y), np.diff(t).astype(float), len(y) - 1
-    moves, spans = whiten(factor, change), whiten(factor, span)
+    moves, spans, scales = (e[:n] for e in errors or whitened(cholesky(change_covariance(t, a, b)), t, y))
     drift = (moves * spans).sum(0) / (spans ** 2).sum(0)
     errors = moves - drift * spans
     variance = (errors ** 2).sum(0) / n
@@ -80,16 +92,48 @@ def likelihood(t: np.ndarray, y: np.ndarray, a: np.ndarray, b: np.ndarray, ahead
         # Any pair explains a straight line; the likelihood is made to prefer none.
         loglik, variance = -(a ** 2 + b ** 2), 0 * variance
     else:
-        loglik = -0.5 * n * (np.log(2 * math.pi * variance) + 1) - np.log(factor[:n, 0]).sum(0)
-    return {"loglik": loglik, "drift": drift, "sigma2": variance, "errors": errors, "factor": factor, "se": np.sqrt(variance / (spans ** 2).sum(0))}
+        loglik = -0.5 * n * (np.log(2 * math.pi * variance) + 1) - scales.sum(0)
+    return {"loglik": loglik, "drift": drift, "sigma2": variance, "errors": errors, "se": np.sqrt(variance / (spans ** 2).sum(0))}
 
 
 NUMBERS = T.ArrayType(T.DoubleType())
 
 
+def shared_starts(t: pd.Series, y: pd.Series) -> list[list[int]]:
+    """Places of the rows, grouped so that each begins like the first of its group, which is the longest."""
+    groups: dict[tuple, list[list[int]]] = {}
+    for i in sorted((i for i, months in enumerate(t) if months is not None), key=lambda i: -len(t.iloc[i])):
+        months, values = t.iloc[i], y.iloc[i]
+        alike = groups.setdefault((months[0], values[0], values[1]), [])
+        for group in alike:
+            if np.array_equal(t.iloc[group[0]][: len(months)], months) and np.array_equal(y.iloc[group[0]][: len(months)], values):
+                group.append(i)
+                break
+        else:
+            alike.append([i])
+    return [group for alike in groups.values() for group in alike]
+
+
 @F.pandas_udf(NUMBERS)
 def _logliks(t: pd.Series, y: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([likelihood(*row)["loglik"] if row[0] is not None else None for row in zip(t, y, a, b)], dtype=object)
+    found = [None] * len(t)
+    for group in shared_starts(t, y):
+        months, values = t.iloc[group[0]], y.iloc[group[0]]
+        grids: dict[tuple, list[int]] = {}
+        for i in group:
+            grids.setdefault((a.iloc[i].tobytes(), b.iloc[i].tobytes()), []).append(i)
+        waiting = list(grids.values())
+        while waiting:
+            some = [waiting.pop()]
+            while waiting and sum(len(a.iloc[rows[0]]) for rows in [*some, waiting[-1]]) <= TOGETHER:
+                some.append(waiting.pop())
+            one, two = (np.concatenate([c.iloc[rows[0]] for rows in some]) for c in (a, b))
+            errors, start = whitened(cholesky(change_covariance(months, one, two)), months, values), 0
+            for rows in some:
+                own = slice(start, start := start + len(a.iloc[rows[0]]))
+                for i in rows:
+                    found[i] = likelihood(t.iloc[i], y.iloc[i], one[own], two[own], tuple(e[:, own] for e in errors))["loglik"]
+    return pd.Series(found, dtype=object)
 
 
 _logliks = _logliks.asNondeterministic()  # or the optimizer would copy the calls into each use
@@ -104,28 +148,46 @@ DETAILS = T.StructType(
 @F.pandas_udf(DETAILS)
 def _details(t: pd.Series, y: pd.Series, a: pd.Series, b: pd.Series, ahead: pd.Series) -> pd.DataFrame:
     """One series at its best pair: errors of each known month after the first, and forecasts."""
-    rows = []
-    for months, values, one, two, steps in zip(t, y, a, b, ahead):
-        if months is None:
-            rows.append([None] * 7)
-            continue
-        steps = int(steps)
-        fit = likelihood(months, values, np.array([one]), np.array([two]), steps)
-        n, factor, white = len(values) - 1, fit["factor"][..., 0], fit["errors"][:, 0]
-        known = np.concatenate([np.zeros(WIDTH), white, np.zeros(steps)])  # future errors are expected to be 0
-        level, own, found = values[-1], np.zeros(steps), []
-        for i in range(steps):
-            row = factor[n + i]
-            level += fit["drift"][0] + row[1:] @ known[n + i + 1: n + i + WIDTH][::-1]
-            # What each future error up to this month adds to the level.
-            near = min(i + 1, WIDTH)
-            own[i + 1 - near: i + 1] += row[:near][::-1]
-            half = Z95 * math.sqrt(fit["sigma2"][0] * (own ** 2).sum())
-            found.append({c: math.exp(level + k * half) for k, c in zip((0, -1, 1), BOUNDS.names)})
-        rows.append([fit["drift"][0], fit["se"][0], fit["sigma2"][0], fit["loglik"][0], white, white * factor[:n, 0], found])
+    rows, fitted = [[None] * 7 for _ in t], [i for i, months in enumerate(t) if months is not None]
+    for start in range(0, len(fitted), TOGETHER // 8):
+        some = fitted[start: start + TOGETHER // 8]
+        fits = [(t.iloc[i], y.iloc[i], a.iloc[i], b.iloc[i], int(ahead.iloc[i])) for i in some]
+        for i, fit, (factor, errors) in zip(some, fits, _errors_of(fits)):
+            rows[i] = _detail(*fit, factor, errors)
     return pd.DataFrame(rows, columns=DETAILS.names)
 
 
+def _errors_of(fits: list[tuple]) -> list[tuple[np.ndarray, tuple]]:
+    """For each fit (months, values, coefficients, months ahead) the factor of its changes, those ahead included, and
+    its errors as from ``whitened``."""
+    longest = max(len(t) - 1 + steps for t, _, _, _, steps in fits)
+    factor, change, span = np.zeros((longest, WIDTH, len(fits))), np.zeros((longest, len(fits))), np.zeros((longest, len(fits)))
+    factor[:, 0] = 1.0
+    for k, (t, y, one, two, steps) in enumerate(fits):
+        n, months = len(t) - 1, np.concatenate([t, t[-1] + np.arange(1, steps + 1)])
+        factor[: n + steps, :, k] = change_covariance(months, np.array([one]), np.array([two]))[..., 0]
+        change[:n, k], span[:n, k] = np.diff(y), np.diff(t)
+    cholesky(factor)
+    moves, spans, scales = whiten(factor, change), whiten(factor, span), np.log(factor[:, 0])
+    return [(factor[..., k], tuple(e[:, k: k + 1] for e in (moves, spans, scales))) for k in range(len(fits))]
+
+
+def _detail(months: np.ndarray, values: np.ndarray, one: float, two: float, steps: int, factor: np.ndarray, errors: tuple) -> list:
+    fit = likelihood(months, values, np.array([one]), np.array([two]), errors)
+    n, white = len(values) - 1, fit["errors"][:, 0]
+    known = np.concatenate([np.zeros(WIDTH), white, np.zeros(steps)])  # future errors are expected to be 0
+    level, own, found = values[-1], np.zeros(steps), []
+    for i in range(steps):
+        row = factor[n + i]
+        level += fit["drift"][0] + row[1:] @ known[n + i + 1: n + i + WIDTH][::-1]
+        # What each future error up to this month adds to the level.
+        near = min(i + 1, WIDTH)
+        own[i + 1 - near: i + 1] += row[:near][::-1]
+        half = Z95 * math.sqrt(fit["sigma2"][0] * (own ** 2).sum())
+        found.append({c: math.exp(level + k * half) for k, c in zip((0, -1, 1), BOUNDS.names)})
+    return [fit["drift"][0], fit["se"][0], fit["sigma2"][0], fit["loglik"][0], white, white * factor[:n, 0], found]
+
+
 def _grid(u: Column, v: Column, step: float) -> Column:
     side = 2 * HALF + 1
     return F.transform(F.sequence(F.lit(0), F.lit(side * side - 1)), lambda i: F.struct(

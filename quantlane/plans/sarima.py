@@ -17,15 +17,19 @@ from quantlane.session import cut_lineage, work_dir
 
 
 def series_rows(months: DataFrame) -> DataFrame:
-    """One row for each series, with its ``months`` in order: number ``t``, ``month`` and ``exports``."""
-    return months.groupBy("series_id").agg(F.array_sort(F.collect_list(F.struct("t", "month", "exports"))).alias("months"))
+    """One row for each series, with its ``months`` in order: number ``t``, ``month`` and ``exports``.
+
+    The rows are few but take long to fit, so they are dealt out to a few tasks for each core. The fits of one series stay
+    together, as they share most of the work.
+    """
+    rows = months.groupBy("series_id").agg(F.array_sort(F.collect_list(F.struct("t", "month", "exports"))).alias("months"))
+    return rows.repartition(3 * rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def _fitted(rows: DataFrame, ahead: Column | int = 0) -> DataFrame:
-    """Fit the seasonal model to the ``months`` of every row. Rows are dealt anew, as each takes a while."""
-    dealt = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def _fitted(rows: DataFrame, ahead: Column | int = 0, *dropped: str) -> DataFrame:
+    """Fit the seasonal model to the ``months`` of every row, and leave out the ``dropped`` columns."""
     arrays = {"t": F.col("months.t"), "y": F.transform("months", lambda m: F.ln(m.exports))}
-    return cut_lineage(fit_seasonal(dealt.withColumns(arrays), ahead))
+    return cut_lineage(fit_seasonal(rows.withColumns(arrays).drop(*dropped), ahead))
 
 
 def _training_fits(spark: SparkSession, data_dir: str, ahead: int = 0) -> DataFrame:
@@ -108,8 +112,9 @@ def backtest_forecasts(spark: SparkSession, data_dir: str, n_targets: int = 60)
     first = F.greatest(F.col("n") - n_targets, F.lit(2 * PERIOD))
     origins = rows.filter(F.col("n") > first).withColumn("i", F.explode(F.sequence(first, F.col("n") - 1)))
     origins = origins.select("series_id", F.get("months", "i").alias("target"), F.slice("months", F.lit(1), F.col("i")).alias("months"))
-    last = F.try_element_at("months", F.lit(-1))
-    fits = _fitted(origins, F.col("target.t") - last["t"])
+    last = F.col("last")
+    # A refit carries only the numbers and values of its months.
+    fits = _fitted(origins.withColumn("last", F.try_element_at("months", F.lit(-1))), F.col("target.t") - last["t"], "months")
     ahead = F.when(F.col("status") == "ok", F.try_element_at("fit.ahead", F.lit(-1)))
     return fits.select(
         "series_id", "target.month", F.col("target.exports").alias("actual"), ahead["mean"].alias("sarima"),

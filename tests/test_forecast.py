@@ -61,6 +61,21 @@ def test_no_pair_near_the_best_is_more_likely(spark):
     assert best.fit.loglik >= S.likelihood(np.arange(len(y)), y, a, b)["loglik"].max()
 
 
+def test_refits_share_the_months_that_they_begin_with(monkeypatch):
+    """One pass over the longest row serves all rows that begin like it, with the result that each has on its own."""
+    y, passes = _planted(np.random.default_rng(6), n=60), []
+    t = np.delete(np.arange(len(y)), [30, 31])
+    rows = [(t[:n], y[t][:n]) for n in (40, 59, 50)] + [(t, y[t] + 1.0), (None, None)]
+    a, b = np.array([-0.4, 0.2]), np.array([0.3, -0.9])
+    whole = S.change_covariance
+    expected = [None if m is None else S.likelihood(m, v, a, b)["loglik"] for m, v in rows]
+    monkeypatch.setattr(S, "change_covariance", lambda *args: passes.append(1) or whole(*args))
+    found = S._logliks.func(*[pd.Series(c, dtype=object) for c in zip(*rows)], pd.Series([a] * 5), pd.Series([b] * 5))
+    assert len(passes) == 2 and found[4] is None
+    for got, want in zip(found[:4], expected):
+        assert got == pytest.approx(want, rel=1e-12)
+
+
 def test_likelihood_and_forecast_match_the_normal_density():
     """The known months' joint normal density, written out from the errors' weights."""
     rng = np.random.default_rng(3)
