@@ -226,7 +226,8 @@ def fit_seasonal(series: DataFrame, ahead: Column | int = 0) -> DataFrame:
         best = F.array_max(F.zip_with("_found", "_grid", lambda x, p: F.struct(x.alias("x"), p["u"].alias("u"), p["v"].alias("v"))))
         rows = rows.withColumn("_best", best).withColumns({"_u": F.col("_best.u"), "_v": F.col("_best.v")})
         step *= 2 / HALF
-    rows = rows.drop("_grid", "_found", "_best")
+        # Written after every call, as each call in a task keeps a Python process of its own.
+        rows = cut_lineage(rows.drop("_grid", "_found", "_best"))
 
     slopes = _slopes("_found", 1e-3)
     peak = (F.col("_size") > 0) & (F.col("_aa") > 0)
@@ -234,14 +235,11 @@ def fit_seasonal(series: DataFrame, ahead: Column | int = 0) -> DataFrame:
         "_u": F.when(peak, F.expr("(_b * _ab - _a * _bb) / _size")).otherwise(F.expr("try_divide(-_a, abs(_aa))")),
         "_v": F.when(peak, F.expr("(_a * _ab - _b * _aa) / _size")).otherwise(F.expr("try_divide(-_b, abs(_bb))")),
     }
-    for climb in range(CLIMBS):
-        if climb % 3 == 0:
-            # Written every few calls, as each keeps a Python process of its own.
-            rows = cut_lineage(rows)
+    for _ in range(CLIMBS):
         pairs = (F.array(*[F.sin(F.col(c) + 1e-3 * m[k]) for m in NEAR]) for k, c in enumerate(["_u", "_v"]))
         rows = rows.withColumn("_found", _logliks("_t", "_y", *pairs)).withColumns(slopes)
         rows = rows.withColumns({c: F.col(c) + F.greatest(F.lit(-0.2), F.least(F.lit(0.2), F.coalesce(m, F.lit(0.0)))) for c, m in moves.items()})
-        rows = rows.drop("_found", *slopes)
+        rows = cut_lineage(rows.drop("_found", *slopes))
     rows = rows.withColumns({"ma1": F.when(usable, F.sin("_u")), "sma1": F.when(usable, F.sin("_v"))})
     steps = F.lit(ahead) if isinstance(ahead, int) else ahead
     rows = rows.withColumn("fit", _details("_t", "_y", "ma1", "sma1", steps.cast("int")))
